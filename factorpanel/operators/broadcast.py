@@ -1,0 +1,20 @@
+"""Size-checked broadcasting of small relations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Configuration relations (scenario specs, series registries, curve grids) are small
+# by nature; this bound is the proof the broadcast relies on.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; beyond ``max_rows`` it joins by shuffle.
+
+    The count runs one small job on a relation that is expected to be tiny; a large
+    relation is left to the planner, which then uses a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
