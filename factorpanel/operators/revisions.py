@@ -32,12 +32,11 @@ VERSION = "revised_at"
 PAYLOAD = ("source", "value")
 CURRENT_COLUMNS = ("series_code", "source", "entity_id", "year", "value", "revised_at")
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def version_micros(col: str = VERSION) -> Column:
     """Microseconds since 1970 of a ``timestamp_ntz`` stamp, independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(col))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(col))
 
 
 def resolve_versions(
