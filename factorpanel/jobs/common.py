@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factorpanel.operators.clean import clean_rows
 from factorpanel.operators.revisions import latest_versions
 from factorpanel.plans import paper
-from factorpanel.plans.production import SPEC_COLUMNS, scenario_spec_rows
+from factorpanel.plans.production import SPEC_COLUMNS, collect_specs, scenario_spec_rows
 from factorpanel.sources.schemas import SCENARIOS, WIDE_TABLES
 from factorpanel.sources.tables import read_table
 
@@ -65,14 +65,9 @@ def spec_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, SCENARIOS).select(*SPEC_COLUMNS)
 
 
-def scenario_specs(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The scenarios table, exact copies dropped, optionally restricted to ``only``."""
-    specs = read_table(spark, root, "scenarios").select(*SPEC_COLUMNS).distinct()
+def scenario_specs(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> list[dict]:
+    """Rows of the scenarios table (configuration), exact copies dropped, optionally only ``only``."""
+    specs = read_table(spark, root, "scenarios")
     if only is not None:
         specs = specs.where(F.col("scenario").isin(list(only)))
-    return specs
-
-
-def spec_codes(specs: DataFrame) -> list[str]:
-    """Series codes named by long factors (configuration: a handful of values)."""
-    return [r[0] for r in specs.where(F.col("layout") == "long").select("series_code").distinct().collect() if r[0] is not None]
+    return collect_specs(specs)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factorpanel.jobs import common
 from factorpanel.operators import align
-from factorpanel.operators.quality import require_columns
+from factorpanel.operators import quality
 from factorpanel.plans import panel as order_panel
 from factorpanel.plans import production as model
 from factorpanel.plans import reports
@@ -23,15 +23,14 @@ SCENARIO_ENTITY = ("scenario", "entity_id")
 SERIES_COLUMNS = ["entity_id", "year", *model.MODEL_COLUMNS]
 
 
-def _assembled_for(spark: SparkSession, root: str, specs: DataFrame) -> DataFrame:
-    codes = common.spec_codes(specs)
-    current = common.current_observations(spark, root, codes)
+def _assembled_for(spark: SparkSession, root: str, specs: list[dict]) -> DataFrame:
+    current = common.current_observations(spark, root, model.long_codes(specs))
     return model.assemble_inputs(specs, current, common.wide_sources(spark, root))
 
 
 def _hist_levels(spark: SparkSession, root: str) -> DataFrame:
-    specs = common.spec_frame(spark, common.HIST_LEVELS)
-    current = common.current_observations(spark, root, ["HK1001", "HL1001", "HP1001"])
+    specs = common.HIST_LEVELS
+    current = common.current_observations(spark, root, model.long_codes(specs))
     return model.assemble_inputs(specs, current, {}).drop("scenario", "base_year")
 
 
@@ -142,9 +141,7 @@ def productivity_scatter(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_contract(spark: SparkSession, root: str) -> DataFrame:
     """Required columns of the model series with row and NULL counts; fails naming missing ones."""
-    from factorpanel.operators.quality import audit_contract as audit
-
-    return audit(production_series(spark, root), SERIES_COLUMNS)
+    return quality.audit_contract(production_series(spark, root), SERIES_COLUMNS)
 
 
 def report_datasets_run(spark: SparkSession, root: str, database: str = "reports", scenario: str = "paper_baseline") -> DataFrame:
@@ -154,7 +151,7 @@ def report_datasets_run(spark: SparkSession, root: str, database: str = "reports
     lines, instead of being recomputed for each.
     """
     series = _scenario_series(spark, root, [scenario]).drop("scenario")
-    require_columns(series, SERIES_COLUMNS)
+    quality.require_columns(series, SERIES_COLUMNS)
     checkpoint_dir(spark)
     series = series.checkpoint(eager=True)
     estimates = model.production_estimates(series, ENTITY)

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.functions.numeric import log_value, production_output, ratio, relative_error
-from factorpanel.operators.broadcast import broadcast_if_small
 from factorpanel.operators.series import entity_window, index_to_base, moving_average
 
 FACTORS = ("capital", "labor", "product")
@@ -81,60 +80,81 @@ def scenario_spec_rows(name: str, base_year: int, factors: Mapping[str, Mapping[
     return rows
 
 
-def long_codes(specs: DataFrame) -> DataFrame:
+def collect_specs(specs) -> list[dict]:
+    """Scenario specification rows as dicts; a DataFrame is collected after dropping exact copies.
+
+    The specification is configuration (three rows per scenario), so it is read to
+    the driver once and turned into literal expressions in the plan.
+    """
+    if isinstance(specs, DataFrame):
+        return [r.asDict() for r in specs.select(*SPEC_COLUMNS).distinct().collect()]
+    rows = []
+    for r in specs:
+        row = dict(zip(SPEC_COLUMNS, r)) if isinstance(r, (tuple, list)) else dict(r)
+        if row not in rows:
+            rows.append(row)
+    return rows
+
+
+def long_codes(specs) -> list[str]:
     """Distinct series codes that long factors of ``specs`` read."""
-    return specs.where(F.col("layout") == "long").select("series_code").distinct()
+    return sorted({r["series_code"] for r in collect_specs(specs) if r["layout"] == "long" and r["series_code"] is not None})
 
 
-def _factor_rows_long(specs: DataFrame, current: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
-    long_specs = broadcast_if_small(
-        specs.where(F.col("layout") == "long").select("scenario", "base_year", "factor", "series_code").distinct()
-    )
-    return current.join(long_specs, "series_code", "inner").select(
-        "scenario", "base_year", "factor", *keys, period, F.col("value").cast("double").alias("value")
+def _targets(rows: list[dict]) -> Column:
+    """Literal array of (scenario, base_year, factor) structs."""
+    return F.array(
+        *[
+            F.struct(F.lit(r["scenario"]).alias("scenario"), F.lit(r["base_year"]).cast("int").alias("base_year"), F.lit(r["factor"]).alias("factor"))
+            for r in rows
+        ]
     )
 
 
-def _factor_rows_wide(
-    specs: DataFrame, wide_sources: Mapping[str, DataFrame], keys: Sequence[str], period: str
-) -> DataFrame | None:
-    wide_specs = specs.where(F.col("layout") == "wide").select("scenario", "base_year", "factor", "table_name", "column_name").distinct()
-    # The specification is configuration: a handful of rows, collected to build the plan.
-    needed = wide_specs.select("scenario", "table_name", "column_name").distinct().collect()
+def _factor_rows_long(rows: list[dict], current: DataFrame, keys: Sequence[str], period: str) -> DataFrame | None:
+    by_code: dict[str, list[dict]] = {}
+    for r in rows:
+        if r["layout"] == "long" and r["series_code"] is not None:
+            by_code.setdefault(r["series_code"], []).append(r)
+    if not by_code:
+        return None
+    # Each code fans out to the scenario factors that use it, through a literal map:
+    # no join, and the current rows are never shuffled for it.
+    lookup = F.create_map(*[x for code in sorted(by_code) for x in (F.lit(code), _targets(by_code[code]))])
+    picked = current.where(F.col("series_code").isin(sorted(by_code)))
+    exploded = picked.select(*keys, period, F.col("value").cast("double").alias("value"), F.explode(lookup[F.col("series_code")]).alias("_t"))
+    return exploded.select("_t.scenario", "_t.base_year", "_t.factor", *keys, period, "value")
+
+
+def _factor_rows_wide(rows: list[dict], wide_sources: Mapping[str, DataFrame], keys: Sequence[str], period: str) -> DataFrame | None:
+    pairs: dict[tuple[str, str], list[dict]] = {}
     missing = []
-    pairs = {}
-    for r in needed:
+    for r in rows:
+        if r["layout"] != "wide":
+            continue
         src = wide_sources.get(r["table_name"])
         if src is None:
             missing.append(f"scenario {r['scenario']!r}: table {r['table_name']!r} is not available")
         elif r["column_name"] is None or r["column_name"] not in src.columns:
             missing.append(f"scenario {r['scenario']!r}: column {r['column_name']!r} is not in table {r['table_name']!r}")
         else:
-            pairs[(r["table_name"], r["column_name"])] = src
+            pairs.setdefault((r["table_name"], r["column_name"]), []).append(r)
     if missing:
-        raise ScenarioError("; ".join(missing))
-    if not pairs:
-        return None
+        raise ScenarioError("; ".join(sorted(set(missing))))
     parts = [
-        src.select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            *keys,
-            period,
-            F.col(column).cast("double").alias("value"),
-        )
-        for (table, column), src in sorted(pairs.items())
+        wide_sources[table].select(*keys, period, F.col(column).cast("double").alias("value"), F.explode(_targets(targets)).alias("_t"))
+        for (table, column), targets in sorted(pairs.items())
     ]
+    if not parts:
+        return None
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    return values.join(broadcast_if_small(wide_specs), ["table_name", "column_name"], "inner").select(
-        "scenario", "base_year", "factor", *keys, period, "value"
-    )
+    return values.select("_t.scenario", "_t.base_year", "_t.factor", *keys, period, "value")
 
 
 def assemble_inputs(
-    specs: DataFrame,
+    specs,
     current: DataFrame,
     wide_sources: Mapping[str, DataFrame],
     keys: Sequence[str] = ("entity_id",),
@@ -142,24 +162,29 @@ def assemble_inputs(
 ) -> DataFrame:
     """``(scenario, base_year, *keys, period, capital, labor, product)`` for every scenario.
 
-    ``specs`` has the columns of :data:`SPEC_COLUMNS`, one row per scenario and
-    factor.  A long factor takes the rows of ``current`` (current observations) whose
-    ``series_code`` equals the spec's code exactly; a wide factor takes
-    ``column_name`` of ``wide_sources[table_name]``.  Each factor is chosen on its own,
-    so one scenario may mix layouts.
+    ``specs`` is a scenario specification (a DataFrame or rows with the columns of
+    :data:`SPEC_COLUMNS`, one row per scenario and factor).  A long factor takes the
+    rows of ``current`` (current observations) whose ``series_code`` equals the
+    spec's code exactly; a wide factor takes ``column_name`` of
+    ``wide_sources[table_name]``.  Each factor is chosen on its own, so one scenario
+    may mix layouts.  A spec naming an unavailable table or column raises
+    :class:`ScenarioError` naming it.
 
     A period is kept only when all three factors have it (an inner join); NULL
     values are kept.  Inputs must be unique on ``[*keys, period]`` per series (current
     observations and cleaned tables are).  All scenarios resolve in one aggregation
-    instead of one three-way join per scenario.
+    on ``(scenario, *keys, period)`` instead of one three-way join per scenario.
     """
-    parts = _factor_rows_long(specs, current, keys, period)
-    wide = _factor_rows_wide(specs, wide_sources, keys, period)
-    if wide is not None:
-        parts = parts.unionByName(wide)
+    rows = collect_specs(specs)
+    parts = [p for p in (_factor_rows_long(rows, current, keys, period), _factor_rows_wide(rows, wide_sources, keys, period)) if p is not None]
+    if not parts:
+        raise ScenarioError("the specification names no factors")
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
     present = [F.max(F.when(F.col("factor") == f, F.lit(1))).alias(f"_has_{f}") for f in FACTORS]
-    values = [F.max(F.when(F.col("factor") == f, F.col("value"))).alias(f) for f in FACTORS]
-    assembled = parts.where(F.col(period).isNotNull()).groupBy("scenario", "base_year", *keys, period).agg(*present, *values)
+    measures = [F.max(F.when(F.col("factor") == f, F.col("value"))).alias(f) for f in FACTORS]
+    assembled = values.where(F.col(period).isNotNull()).groupBy("scenario", "base_year", *keys, period).agg(*present, *measures)
     complete = F.lit(True)
     for f in FACTORS:
         complete = complete & F.col(f"_has_{f}").isNotNull()

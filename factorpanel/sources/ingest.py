@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorpanel.operators.broadcast import broadcast_if_small
 from factorpanel.session import stored_location
 from factorpanel.sources.schemas import OBSERVATIONS
 from factorpanel.sources.tables import publish
@@ -72,25 +71,50 @@ def registry_unpivot(
     """
     selected = registry.where(F.col("raw") & (F.col("unit") != F.lit("text")))
     # The registry is configuration (one row per registered column), read to build the plan.
-    wanted: dict[str, list[str]] = {}
-    for r in selected.select("table_name", "column_name").distinct().collect():
-        wanted.setdefault(r["table_name"], []).append(r["column_name"])
+    entries = [r.asDict() for r in selected.select("series_id", "table_name", "column_name", "raw", "description").collect()]
+    wanted: dict[str, dict[str, dict]] = {}
+    for e in entries:
+        wanted.setdefault(e["table_name"], {})[e["column_name"]] = e
     missing = [f"{t}.{c}" for t, cols in wanted.items() for c in cols if t not in tables or c not in tables[t].columns]
     if missing:
         raise ValueError("registered columns not found: " + ", ".join(sorted(missing)))
     parts = []
     for table in sorted(wanted):
         cols = sorted(wanted[table])
+        # one scan per table: unpivot its registered columns, then attach each
+        # column's registry entry through a literal map (no join)
+        meta = F.create_map(
+            *[
+                x
+                for c in cols
+                for x in (
+                    F.lit(c),
+                    F.struct(
+                        F.lit(wanted[table][c]["series_id"]).alias("series_id"),
+                        F.lit(wanted[table][c]["raw"]).alias("raw"),
+                        F.lit(wanted[table][c]["description"]).alias("description"),
+                    ),
+                )
+            ]
+        )
         df = tables[table].select(*keys, period, *[F.col(c).cast("double").alias(c) for c in cols])
-        long = df.unpivot([*keys, period], cols, "column_name", "value").withColumn("table_name", F.lit(table))
-        parts.append(long)
+        long = df.unpivot([*keys, period], cols, "column_name", "value")
+        parts.append(
+            long.select(
+                meta[F.col("column_name")]["series_id"].alias("series_id"),
+                F.lit(table).alias("table_name"),
+                "column_name",
+                *keys,
+                period,
+                "value",
+                meta[F.col("column_name")]["raw"].alias("raw"),
+                meta[F.col("column_name")]["description"].alias("description"),
+            )
+        )
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    meta = broadcast_if_small(selected.select("series_id", "table_name", "column_name", "raw", "description"))
-    return values.join(meta, ["table_name", "column_name"], "inner").select(
-        "series_id", "table_name", "column_name", *keys, period, "value", "raw", "description"
-    )
+    return values
 
 
 def publish_unchanged(tables: Mapping[str, DataFrame], database: str = "supporting") -> dict[str, DataFrame]:
