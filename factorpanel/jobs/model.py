@@ -109,6 +109,17 @@ def supplier_nation_production_series(spark: SparkSession, root: str) -> DataFra
     return model.production_series(norm, ("entity",)).select("entity", "year", *model.MODEL_COLUMNS)
 
 
+def part_production_series(spark: SparkSession, root: str) -> DataFrame:
+    """Part-by-year factor panel from order lines, fitted per part with base year 1995.
+
+    The same model as the supplier-nation panel over one entity per part, so the
+    windows and the fit run over many small entities.
+    """
+    panel = order_panel.part_panel(common.table(spark, root, "lineitem"))
+    norm = model.normalize_inputs(panel, 1995, ("entity",))
+    return model.production_series(norm, ("entity",)).select("entity", "year", *model.MODEL_COLUMNS)
+
+
 def alpha_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate deciles and median of alpha across entities, per scenario."""
     return reports.alpha_quantiles(scenario_estimates(spark, root), ("scenario",))

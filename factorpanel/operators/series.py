@@ -81,12 +81,14 @@ def index_to_base(
     w = entity_window(keys)
     base_col = base if isinstance(base, Column) else F.lit(base)
     at_base = F.col(period) == base_col
-    flagged = df.withColumn("_has_base", F.max(at_base.cast("int")).over(w))
-    for col, out in cols.items():
-        base_value = F.max(F.when(at_base, F.col(col))).over(w)
-        value = ratio(F.col(col), base_value, 100.0)
-        flagged = flagged.withColumn(out, whole_half_away(value) if whole else value)
-    return flagged.where(F.col("_has_base") == 1).drop("_has_base")
+    # all base values in one window pass over the entity
+    base_values = {f"_base_{i}": F.max(F.when(at_base, F.col(col))).over(w) for i, col in enumerate(cols)}
+    flagged = df.withColumns({"_has_base": F.max(at_base.cast("int")).over(w), **base_values})
+    outputs = {}
+    for i, (col, out) in enumerate(cols.items()):
+        value = ratio(F.col(col), F.col(f"_base_{i}"), 100.0)
+        outputs[out] = whole_half_away(value) if whole else value
+    return flagged.where(F.col("_has_base") == 1).withColumns(outputs).drop("_has_base", *base_values)
 
 
 def moving_average(col: str | Column, keys: Sequence[str] = (), period: str = "year", half_width: int = 1) -> Column:

@@ -1,4 +1,4 @@
-"""A supplier-nation by year factor panel built from order lines.
+"""Factor panels built from order lines: supplier nation by year, and part by year.
 
 Roles: capital = sum of extended price in whole cents, labor = sum of quantity,
 product = number of lines, per (supplier nation, ship year).
@@ -18,23 +18,40 @@ from pyspark.sql import functions as F
 from factorpanel.functions.numeric import round_half_away
 
 
-def supplier_nation_panel(lineitem: DataFrame, supplier: DataFrame) -> DataFrame:
-    """``(entity, year, capital, labor, product)`` per supplier nation and ship year.
-
-    Lines without a supplier, a supplier nation or a ship date are left out; NULL
-    measures are skipped in the sums; every line counts, repeated keys included.
-    """
-    lines = lineitem.where(F.col("l_shipdate").isNotNull() & F.col("l_suppkey").isNotNull()).select(
-        "l_suppkey",
+def _line_measures(lineitem: DataFrame, entity: str) -> DataFrame:
+    return lineitem.where(F.col("l_shipdate").isNotNull() & F.col(entity).isNotNull()).select(
+        F.col(entity),
         F.year("l_shipdate").alias("year"),
         round_half_away(F.col("l_extendedprice") * F.lit(100.0), 0).cast("bigint").alias("cents"),
         F.col("l_quantity"),
     )
-    per_supplier = lines.groupBy("l_suppkey", "year").agg(
+
+
+def _sum_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.groupBy(*keys).agg(
         F.sum("cents").alias("capital"),
         F.sum("l_quantity").alias("labor"),
         F.count(F.lit(1)).alias("product"),
     )
+
+
+def part_panel(lineitem: DataFrame) -> DataFrame:
+    """``(entity, year, capital, labor, product)`` per part and ship year: a panel with many entities.
+
+    One partial aggregation on (part, year); no join.  Lines without a part or a
+    ship date are left out.
+    """
+    lines = _line_measures(lineitem, "l_partkey").withColumnRenamed("l_partkey", "entity")
+    return _sum_lines(lines, ["entity", "year"])
+
+
+def supplier_nation_panel(lineitem: DataFrame, supplier: DataFrame) -> DataFrame:
+    """``(entity, year, capital, labor, product)`` per supplier nation and ship year.
+
+    Lines without a supplier, a supplier nation or a ship date are left out; NULL
+    measures are skipped in the sums; every line counts, repeated keys included.
+    """
+    per_supplier = _sum_lines(_line_measures(lineitem, "l_suppkey"), ["l_suppkey", "year"])
     nations = supplier.where(F.col("s_nationkey").isNotNull()).select(
         F.col("s_suppkey").alias("l_suppkey"), F.col("s_nationkey").alias("entity")
     )

@@ -10,8 +10,9 @@ With C = capital, L = labor and P = product, for every entity (and scenario):
 5. P' = scale * C**alpha * L**(1 - alpha) with its trend, gap and relative error
    (:func:`production_series`).
 
-Steps 2-5 are windows over the same entity keys, so after the inputs are assembled
-the whole chain runs behind a single shuffle on the keys.  The fit inside
+Steps 1-5 share one partitioning: the assembled factor rows are hash-partitioned
+by the entity keys once, and the assembly, the rebasing, the trends and the fit all
+group or window by a superset of those keys, so they run in the same stage.  The fit inside
 :func:`production_series` is a window aggregate, not a join back to a separate
 estimates table, which would scan and shuffle the inputs again.
 """
@@ -184,7 +185,13 @@ def assemble_inputs(
         values = values.unionByName(p)
     present = [F.max(F.when(F.col("factor") == f, F.lit(1))).alias(f"_has_{f}") for f in FACTORS]
     measures = [F.max(F.when(F.col("factor") == f, F.col("value"))).alias(f) for f in FACTORS]
-    assembled = values.where(F.col(period).isNotNull()).groupBy("scenario", "base_year", *keys, period).agg(*present, *measures)
+    values = values.where(F.col(period).isNotNull())
+    if keys:
+        # The factor rows are already unique per scenario, factor, entity and period, so
+        # a map-side combine would save nothing.  Partitioning them by the entity keys
+        # once serves this grouping and every later window over (scenario, *keys).
+        values = values.repartition(*keys)
+    assembled = values.groupBy("scenario", "base_year", *keys, period).agg(*present, *measures)
     complete = F.lit(True)
     for f in FACTORS:
         complete = complete & F.col(f"_has_{f}").isNotNull()

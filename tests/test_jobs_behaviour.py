@@ -149,14 +149,15 @@ def test_plans_have_no_python_udf(spark, sf0001):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_model_chain_shuffles_once_after_assembly(spark, sf0001):
+def test_model_chain_shares_one_entity_partitioning(spark, sf0001):
     specs = common.spec_frame(spark, common.HIST_LEVELS)
     assembled = production.assemble_inputs(specs, common.current_observations(spark, sf0001, ["HK1001", "HL1001", "HP1001"]), {})
     before = _plan(assembled).count("Exchange hashpartitioning")
     series = production.production_series(production.normalize_inputs(assembled, 1899, ("scenario", "entity_id")), ("scenario", "entity_id"))
-    after = _plan(series).count("Exchange hashpartitioning")
-    assert after - before == 1
-    assert "SinglePartition" not in _plan(series)
+    plan = _plan(series)
+    # rebasing, trends and the fit add no shuffle after assembly
+    assert plan.count("Exchange hashpartitioning") == before == 2
+    assert "SinglePartition" not in plan
 
 
 def test_filters_reach_the_scan(spark, sf0001):
