@@ -283,6 +283,11 @@ def production_series(df: DataFrame, keys: Sequence[str] = ("entity_id",), perio
     return out.select(*passthrough, *keys, period, *MODEL_COLUMNS)
 
 
+def first_estimate(estimates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The first parameter row: the smallest keys, or any row of a single-series fit."""
+    return (estimates.orderBy(*keys) if keys else estimates).limit(1)
+
+
 def attach_estimates(df: DataFrame, estimates: DataFrame, keys: Sequence[str] = ("entity_id",)) -> DataFrame:
     """Each row of ``df`` with its entity's ``alpha`` and ``scale``; entities without estimates drop out."""
     return df.join(estimates.select(*keys, "alpha", "scale"), list(keys), "inner")

@@ -14,6 +14,22 @@ from factorpanel.sources.tables import publish
 RAW_COLUMNS = ["series_code", "entity_id", "year", "value", "revised_at"]
 
 
+def ingest_sources(
+    spark: SparkSession,
+    sources: Mapping[str, tuple[str, Sequence[str]]],
+    database: str = "raw",
+) -> dict[str, DataFrame]:
+    """Store each source ``{name: (path, columns)}`` as ``<database>.<name>``, keeping the listed columns in order.
+
+    Each source is one scan-and-write job without a shuffle; a rerun replaces the
+    tables with the same content.  Returns the stored tables by name.
+    """
+    out = {}
+    for name, (path, columns) in sources.items():
+        out[name] = publish(spark.read.parquet(path).select(*columns), f"{database}.{name}", "table")
+    return out
+
+
 def ingest_long_sources(
     observations: DataFrame,
     sources: Sequence[str] = ("hist", "census"),

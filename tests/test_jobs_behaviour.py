@@ -164,3 +164,31 @@ def test_filters_reach_the_scan(spark, sf0001):
     cur = common.current_observations(spark, sf0001, ["HK1001"])
     text = cur._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in text and "HK1001" in text
+
+
+def test_attach_parameters_single_series(spark):
+    from factorpanel.operators.align import attach_parameters
+
+    df = spark.createDataFrame([(1899, 1.0), (1900, 2.0)], "year int, v double")
+    params = spark.createDataFrame([(0.25, 1.5)], "alpha double, scale double")
+    out = attach_parameters(df, params, keys=()).collect()
+    assert [(r["year"], r["alpha"], r["scale"]) for r in out] == [(1899, 0.25, 1.5), (1900, 0.25, 1.5)]
+    assert attach_parameters(df, params.limit(0), keys=()).count() == 0
+
+
+def test_ingest_sources_keeps_listed_columns(spark, sf0001):
+    from factorpanel.sources.ingest import ingest_sources
+
+    path = f"{sf0001}/employment.parquet"
+    first = ingest_sources(spark, {"employment_src": (path, ["year", "employment_thousands"])})["employment_src"]
+    assert first.columns == ["year", "employment_thousands"]
+    n = first.count()
+    again = ingest_sources(spark, {"employment_src": (path, ["year", "employment_thousands"])})["employment_src"]
+    assert again.count() == n == read_table(spark, sf0001, "employment").count()
+
+
+def test_sort_by_period_puts_null_last(spark):
+    from factorpanel.operators.align import sort_by_period
+
+    df = spark.createDataFrame([(1, None), (1, 1901), (1, 1900)], "entity_id bigint, year int")
+    assert [r["year"] for r in sort_by_period(df, ["entity_id"]).collect()] == [1900, 1901, None]
