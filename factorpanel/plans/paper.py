@@ -58,9 +58,24 @@ def _on(keys: Sequence[str], period: str) -> list[str]:
     return [*keys, period]
 
 
-def capital_components(df: DataFrame) -> DataFrame:
-    """All inputs plus ``capital_total_musd`` = buildings value + machinery value."""
-    return df.withColumn("capital_total_musd", component_total("buildings_value_musd", "machinery_value_musd"))
+CAPITAL_COMPONENT_COLUMNS = [
+    "buildings_value_musd",
+    "buildings_pct_total_capital",
+    "machinery_value_musd",
+    "machinery_pct_total_capital",
+]
+
+
+def capital_components(df: DataFrame, keys: Sequence[str] = ("entity_id",), period: str = "year") -> DataFrame:
+    """The four component measures plus ``capital_total_musd`` = buildings value + machinery value.
+
+    Rows are passed through as stored; the share columns are not checked.
+    """
+    return df.select(
+        *_on(keys, period),
+        *CAPITAL_COMPONENT_COLUMNS,
+        component_total("buildings_value_musd", "machinery_value_musd").alias("capital_total_musd"),
+    )
 
 
 def capital_goods_shares(df: DataFrame, keys: Sequence[str] = ("entity_id",), period: str = "year") -> DataFrame:

@@ -69,6 +69,20 @@ def stored_location(spark: SparkSession, *parts: str) -> str:
     return _join(warehouse_dir(spark), *parts)
 
 
-def stream_checkpoint_location(spark: SparkSession, *parts: str) -> str:
-    """A streaming checkpoint location under the checkpoint folder."""
-    return _join(checkpoint_dir(spark), "streams", *parts)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The stable checkpoint folder named in ``spark.checkpoint.dir``, or ``_checkpoints`` in the warehouse.
+
+    Unlike the per-application folder that reliable checkpoints use, this location is
+    the same in every run, as streaming checkpoints need.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return configured or _join(warehouse_dir(spark), "_checkpoints")
+
+
+def stream_checkpoint_location(spark: SparkSession, feed: str, store: str) -> str:
+    """Streaming checkpoint of the query that applies ``feed`` to ``store``.
+
+    Keyed by both, so the progress recorded always belongs to the store it describes:
+    a new store (for example in another warehouse) starts from the beginning of the feed.
+    """
+    return _join(checkpoint_root(spark), "streams", source_tag(f"{feed}|{store}"))

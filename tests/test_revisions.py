@@ -113,3 +113,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch_dir):
     q.awaitTermination()
     assert q.lastProgress is not None
     assert_same_rows(_sorted(read_current(spark, store)), _sorted(latest_versions(obs)), "stream")
+
+
+def test_stream_job_fills_a_new_store(spark, sf0001):
+    from factorpanel.jobs import feeds
+
+    first = feeds.observation_stream_merge(spark, sf0001).count()
+    # a rerun resumes from its checkpoint and finds nothing new: same rows
+    assert feeds.observation_stream_merge(spark, sf0001).count() == first
+    assert first == latest_versions(read_table(spark, sf0001, "observations")).count()
