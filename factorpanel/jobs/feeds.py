@@ -31,6 +31,8 @@ def observation_revision_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     location = _store_for(spark, root, "observations_current")
     current_store.merge_observations(common.table(spark, root, "observations"), location)
+    # ambiguous keys are reported as a view next to the current rows
+    publish(current_store.read_ambiguous(spark, location), "observations_ambiguous", "view")
     return current_store.read_current(spark, location)
 
 

@@ -69,6 +69,7 @@ def merge_observations(batch: DataFrame, location: str, n_buckets: int = DEFAULT
     Rows with a NULL year are left out.  The latest ``revised_at`` wins per key,
     exact repeats count once, and different rows tied at the latest stamp make the
     key ambiguous.  Only buckets that the batch touches are read and rewritten.
+    The first merge into an empty location writes the resolved batch directly.
     """
     spark = batch.sparkSession
     rows = (
@@ -76,20 +77,22 @@ def merge_observations(batch: DataFrame, location: str, n_buckets: int = DEFAULT
         .select(*KEY, *PAYLOAD, VERSION, F.lit(False).alias("ambiguous"))
         .withColumn("bucket", bucket_of(n_buckets))
     )
-    # The touched buckets are at most n_buckets small integers.
-    touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-    if not touched:
-        return
     state = read_state(spark, location)
     candidates = rows
     if state is not None:
+        # The touched buckets are at most n_buckets small integers.
+        touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
+        if not touched:
+            return
         stored = state.where(F.col("bucket").isin(touched)).select(*KEY, *PAYLOAD, VERSION, "ambiguous", "bucket")
         candidates = stored.unionByName(rows)
     # Grouping on the key plus its bucket lets the aggregation reuse the partitioning
     # by bucket, so each task resolves whole buckets and writes one file per bucket.
-    resolved = resolve_versions(candidates.repartition("bucket"), key=(*KEY, "bucket"))
-    checkpoint_dir(spark)
-    resolved = resolved.select(*STATE_SCHEMA.fieldNames()).checkpoint(eager=True)
+    resolved = resolve_versions(candidates.repartition("bucket"), key=(*KEY, "bucket")).select(*STATE_SCHEMA.fieldNames())
+    if state is not None:
+        # The result reads the files it is about to replace: cut the lineage first.
+        checkpoint_dir(spark)
+        resolved = resolved.checkpoint(eager=True)
     (
         resolved.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
