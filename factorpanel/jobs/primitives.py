@@ -206,5 +206,5 @@ def trend_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_coverage_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Per stored series code: rows, year span and approximate number of entities."""
+    """Per stored series code: rows, year span and number of entities (counted exactly)."""
     return reports.series_coverage(common.table(spark, root, "observations"))

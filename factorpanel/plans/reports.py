@@ -118,15 +118,24 @@ def alpha_quantiles(estimates: DataFrame, keys: Sequence[str] = ("scenario",), a
     )
 
 
-def series_coverage(observations: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per series code as stored: rows, year span and approximate distinct entities.
-
-    ``approx_count_distinct`` keeps a fixed-size sketch per code, so a code that holds
-    a large share of the feed costs no more memory than a rare one.
+def series_coverage(observations: DataFrame) -> DataFrame:
+    """Per series code as stored: rows, year span and number of distinct entities.
+
+    Two aggregations: per (code, entity) the row count and year span, combined
+    map-side, then per code.  The entity count this gives is exact; it is cheaper
+    than a distinct-count sketch at scale because a sketch keeps a fixed-size buffer
+    per code in every map task (tens of kilobytes at a 0.5% error), while the first
+    aggregation only ships the (code, entity) pairs a task actually saw.  A code that
+    holds a large share of the feed spreads over its entities in the first step.
     """
-    return observations.groupBy("series_code").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.approx_count_distinct("entity_id", rsd).alias("approx_entities"),
+    per_entity = observations.groupBy("series_code", "entity_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("year").alias("_first"),
+        F.max("year").alias("_last"),
+    )
+    return per_entity.groupBy("series_code").agg(
+        F.sum("_n").alias("n_rows"),
+        F.min("_first").alias("first_year"),
+        F.max("_last").alias("last_year"),
+        F.count("entity_id").alias("approx_entities"),
     )
