@@ -179,7 +179,14 @@ def assemble_inputs(
     rows = collect_specs(specs)
     parts = [p for p in (_factor_rows_long(rows, current, keys, period), _factor_rows_wide(rows, wide_sources, keys, period)) if p is not None]
     if not parts:
-        raise ScenarioError("the specification names no factors")
+        # no scenario names a factor: no rows, with the usual columns
+        return current.limit(0).select(
+            F.lit(None).cast("string").alias("scenario"),
+            F.lit(None).cast("int").alias("base_year"),
+            *keys,
+            period,
+            *[F.lit(None).cast("double").alias(f) for f in FACTORS],
+        )
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)

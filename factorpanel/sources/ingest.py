@@ -127,6 +127,19 @@ def registry_unpivot(
                 meta[F.col("column_name")]["description"].alias("description"),
             )
         )
+    if not parts:
+        # nothing registered: no rows, with the usual columns
+        any_table = next(iter(tables.values()))
+        return any_table.limit(0).select(
+            F.lit(None).cast("string").alias("series_id"),
+            F.lit(None).cast("string").alias("table_name"),
+            F.lit(None).cast("string").alias("column_name"),
+            *keys,
+            period,
+            F.lit(None).cast("double").alias("value"),
+            F.lit(None).cast("boolean").alias("raw"),
+            F.lit(None).cast("string").alias("description"),
+        )
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)

@@ -154,3 +154,15 @@ def test_curves_follow_the_fit(spark, sf0001):
             assert r["labor_productivity"] is None
         else:
             assert r["labor_productivity"] == pytest.approx(e["scale"] * math.pow(r["x"], -e["alpha"]), rel=1e-12)
+
+
+def test_empty_specification_and_registry_give_empty_results(spark, sf0001):
+    from factorpanel.sources.ingest import registry_unpivot
+    from factorpanel.sources.tables import read_table
+
+    current = common.current_observations(spark, sf0001, [])
+    out = production.assemble_inputs([], current, {})
+    assert out.count() == 0 and out.columns == ["scenario", "base_year", "entity_id", "year", *production.FACTORS]
+    registry = read_table(spark, sf0001, "series_registry").limit(0)
+    unpivoted = registry_unpivot({"employment": read_table(spark, sf0001, "employment")}, registry)
+    assert unpivoted.count() == 0 and unpivoted.columns[-2:] == ["raw", "description"]
