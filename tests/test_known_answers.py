@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorpanel.operators.clean import clean_rows
 from factorpanel.plans import paper, production
 
+# Made-up figures for the test: a six-year example whose index tables are worked out by hand.
 # year, real additions, employment, output index, mfg price, all prices, value per worker, real wages
 WORKED = [
     (1899, 438.0, 4000.0, 100.0, 100.0, 100.0, 100.0, 100.0),
@@ -143,6 +144,7 @@ def test_model_on_worked_example(worked):
 
 
 def test_exact_fit_panel(spark):
+    # made-up panel: A and B follow the model exactly, C has a constant capital-labor ratio
     cells = {
         "A": [(1899, 100, 100, 100), (1900, 1600, 100, 200), (1901, 8100, 100, 300), (1902, 100, 1600, 800)],
         "B": [(1899, 10, 5, 2), (1900, 40, 5, 4), (1901, 90, 5, 6), (1902, 10, 20, 4)],

@@ -13,6 +13,7 @@ from factorpanel.operators import align, clean, quality, series
 from factorpanel.plans import paper, production
 
 SCHEMA = "entity string, year int, capital double, labor double, product double"
+# made-up factor series for the test
 ROWS = [
     ("A", 1899, 100.0, 100.0, 100.0), ("A", 1900, 130.0, 104.0, 112.0), ("A", 1901, 150.0, 110.0, 120.0),
     ("A", 1902, 170.0, 118.0, 133.0), ("A", 1903, 160.0, 121.0, 128.0),
