@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorpanel.jobs import common
 from factorpanel.plans import paper
 from factorpanel.sources.ingest import publish_unchanged
+from factorpanel.session import checkpoint_dir
 from factorpanel.sources.tables import publish
 
 
@@ -103,15 +104,18 @@ def paper_tables_run(spark: SparkSession, root: str, database: str = "paper") ->
     """Store the ten index and comparison tables and the supporting inputs; return the mart.
 
     The two indexes are stored first and the tables that use them read the stored
-    copies, so each index is computed once.  The mart is built from the stored
-    tables.  A rerun replaces every stored table.
+    copies, and the cleaned output and productivity tables are checkpointed, so each
+    is computed once.  The mart is built from the stored tables.  A rerun replaces
+    every stored table.
     """
     stored: dict[str, DataFrame] = {}
     stored["fixed_capital_index"] = publish(common.fixed_capital(spark, root), f"{database}.fixed_capital_index", "table")
     stored["employment_index"] = publish(common.employment(spark, root), f"{database}.employment_index", "table")
     labor, capital = stored["employment_index"], stored["fixed_capital_index"]
-    output = common.clean(spark, root, "output_index")
-    productivity = common.clean(spark, root, "value_productivity")
+    # cleaned inputs that several stored tables read are materialized once
+    checkpoint_dir(spark)
+    output = common.clean(spark, root, "output_index").checkpoint(eager=True)
+    productivity = common.clean(spark, root, "value_productivity").checkpoint(eager=True)
     derived = {
         "capital_components": paper.capital_components(common.table(spark, root, "capital_components")),
         "capital_goods_shares": paper.capital_goods_shares(common.clean(spark, root, "capital_components")),
