@@ -70,6 +70,11 @@ def exp_value(x: ColumnLike) -> Column:
     return F.exp(_double(x))
 
 
+def log_exp(x: ColumnLike) -> tuple[Column, Column]:
+    """The natural logarithm of ``x`` and its inverse, the two sides of a log-linear fit."""
+    return log_value(x), exp_value(log_value(x))
+
+
 def power(base: ColumnLike, exponent: ColumnLike | float) -> Column:
     """``base ** exponent``; a negative base with a fractional exponent gives NULL, not NaN."""
     exp_col = F.lit(float(exponent)) if isinstance(exponent, (int, float)) else _double(exponent)

@@ -23,11 +23,6 @@ SCENARIO_ENTITY = ("scenario", "entity_id")
 SERIES_COLUMNS = ["entity_id", "year", *model.MODEL_COLUMNS]
 
 
-def _assembled_for(spark: SparkSession, root: str, specs: list[dict]) -> DataFrame:
-    current = common.current_observations(spark, root, model.long_codes(specs))
-    return model.assemble_inputs(specs, current, common.wide_sources(spark, root))
-
-
 def _hist_levels(spark: SparkSession, root: str) -> DataFrame:
     specs = common.HIST_LEVELS
     current = common.current_observations(spark, root, model.long_codes(specs))
@@ -73,21 +68,19 @@ def base_period_values(spark: SparkSession, root: str) -> DataFrame:
     return align.base_period_values(_hist_levels(spark, root), model.FACTORS, common.BASE_YEAR, ENTITY)
 
 
-def _scenario_normalized(spark: SparkSession, root: str, only=None) -> DataFrame:
+def _scenario_inputs(spark: SparkSession, root: str, only=None):
     specs = common.scenario_specs(spark, root, only)
-    assembled = _assembled_for(spark, root, specs)
-    return model.normalize_inputs(assembled, F.col("base_year"), SCENARIO_ENTITY)
+    current = common.current_observations(spark, root, model.long_codes(specs))
+    return specs, current, common.wide_sources(spark, root)
 
 
 def scenario_estimates(spark: SparkSession, root: str) -> DataFrame:
     """The fit for every scenario and entity in one job."""
-    norm = _scenario_normalized(spark, root)
-    est = model.production_estimates(norm, ("scenario", "entity_id", "base_year"))
-    return est.select("scenario", "entity_id", "base_year", "alpha", "scale", "n_obs")
+    return model.scenario_estimates(*_scenario_inputs(spark, root), ENTITY)
 
 
 def _scenario_series(spark: SparkSession, root: str, only=None) -> DataFrame:
-    return model.production_series(_scenario_normalized(spark, root, only), SCENARIO_ENTITY).drop("base_year")
+    return model.scenario_series(*_scenario_inputs(spark, root, only), ENTITY)
 
 
 def model_series_run(spark: SparkSession, root: str, database: str = "model") -> DataFrame:

@@ -290,6 +290,35 @@ def production_series(df: DataFrame, keys: Sequence[str] = ("entity_id",), perio
     return out.select(*passthrough, *keys, period, *MODEL_COLUMNS)
 
 
+def scenario_estimates(
+    specs,
+    current: DataFrame,
+    wide_sources: Mapping[str, DataFrame],
+    keys: Sequence[str] = ("entity_id",),
+    period: str = "year",
+) -> DataFrame:
+    """The fit for every scenario and entity in one job: ``(scenario, *keys, base_year, alpha, scale, n_obs)``.
+
+    Each scenario's inputs are assembled as in :func:`assemble_inputs` and rebased at
+    its own ``base_year``; ``scenario`` joins the entity keys.
+    """
+    norm = normalize_inputs(assemble_inputs(specs, current, wide_sources, keys, period), F.col("base_year"), ("scenario", *keys), period)
+    est = production_estimates(norm, ("scenario", *keys, "base_year"))
+    return est.select("scenario", *keys, "base_year", "alpha", "scale", "n_obs")
+
+
+def scenario_series(
+    specs,
+    current: DataFrame,
+    wide_sources: Mapping[str, DataFrame],
+    keys: Sequence[str] = ("entity_id",),
+    period: str = "year",
+) -> DataFrame:
+    """The model series for every scenario and entity: ``(scenario, *keys, period, ...)``."""
+    norm = normalize_inputs(assemble_inputs(specs, current, wide_sources, keys, period), F.col("base_year"), ("scenario", *keys), period)
+    return production_series(norm, ("scenario", *keys), period).drop("base_year")
+
+
 def first_estimate(estimates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The first parameter row: the smallest keys, or any row of a single-series fit."""
     return (estimates.orderBy(*keys) if keys else estimates).limit(1)
