@@ -1,7 +1,7 @@
 WITH ca_clean AS (SELECT * FROM (SELECT DISTINCT * FROM capital_additions WHERE year IS NOT NULL) QUALIFY count(*) OVER (PARTITION BY entity_id, year) = 1),
 fci_stock AS (
-    SELECT *, 4062.0 + coalesce(sum(annual_increase_1880usd_musd) OVER (PARTITION BY entity_id ORDER BY year
-        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS total_fixed_capital_1880_dollars
+    SELECT *, 4062.0 + coalesce(CAST(sum(CAST(annual_increase_1880usd_musd AS DECIMAL(38,10))) OVER (PARTITION BY entity_id ORDER BY year
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE), 0) AS total_fixed_capital_1880_dollars
     FROM ca_clean
 ),
 fci AS (

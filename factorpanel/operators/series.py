@@ -28,9 +28,26 @@ def ordered_window(keys: Sequence[str] = (), period: str = "year") -> WindowSpec
     return entity_window(keys).orderBy(F.col(period).asc_nulls_last())
 
 
+# Scale of the decimal used for exact sums of measures: values keep 10 decimal places
+# (their shortest decimal form), and magnitudes up to 1e27 fit.
+SUM_DECIMAL = "decimal(38,10)"
+
+
+def exact_sum(col: str | Column) -> Column:
+    """Sum of a double column computed exactly in decimal, returned as the nearest double.
+
+    A double sum depends on the order in which a task adds the rows, which is not
+    fixed inside a window partition, so a total sitting next to a rounding boundary
+    could round either way between runs or task retries.  Summing the values as
+    decimals is exact and order-free.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(SUM_DECIMAL))
+
+
 def share_of_total(df: DataFrame, col: str, out: str, keys: Sequence[str] = ()) -> DataFrame:
     """``out`` = r1(v * 100 / sum of the entity's non-NULL v); NULL where v is NULL or the sum is zero."""
-    total = F.sum(F.col(col)).over(entity_window(keys))
+    total = exact_sum(col).over(entity_window(keys)).cast("double")
     return df.withColumn(out, round_half_away(ratio(F.col(col) * F.lit(100.0), total), 1))
 
 
@@ -49,7 +66,7 @@ def cumulative_stock(
     depreciation is applied.
     """
     frame = ordered_window(keys, period).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.coalesce(F.sum(F.col(flow).cast("double")).over(frame), F.lit(0.0))
+    running = F.coalesce(exact_sum(F.col(flow).cast("double")).over(frame).cast("double"), F.lit(0.0))
     return df.withColumn(out, F.lit(float(opening)) + running)
 
 
