@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 
 # Settings that suit the panel workloads: adaptive execution re-plans joins from
 # runtime sizes (that is the size check behind every broadcast), coalesces small
-# shuffle partitions and splits skewed ones.
+# shuffle partitions and splits skewed ones.  The web UI stays off for batch runs;
+# pass {"spark.ui.enabled": "true"} to turn it on.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
