@@ -192,3 +192,12 @@ def test_sort_by_period_puts_null_last(spark):
 
     df = spark.createDataFrame([(1, None), (1, 1901), (1, 1900)], "entity_id bigint, year int")
     assert [r["year"] for r in sort_by_period(df, ["entity_id"]).collect()] == [1900, 1901, None]
+
+
+def test_order_line_scan_is_pruned_and_filtered(spark, sf0001):
+    plan = _plan(model.supplier_nation_production_series(spark, sf0001))
+    scan = [line for line in plan.splitlines() if "lineitem" in line and "FileScan" in line][0]
+    assert "ReadSchema: struct<l_suppkey:bigint,l_quantity:double,l_extendedprice:double,l_shipdate:timestamp_ntz>" in scan
+    assert "IsNotNull(l_shipdate)" in scan and "IsNotNull(l_suppkey)" in scan
+    # lines are aggregated per supplier and year before the supplier join
+    assert plan.index("HashAggregate(keys=[l_suppkey") > plan.index("Join")
