@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorpanel.jobs import common
-from factorpanel.session import source_tag, stored_location, stream_checkpoint_location
+from factorpanel.session import checkpoint_dir, source_tag, stored_location, stream_checkpoint_location
 from factorpanel.sources import current_store
 from factorpanel.sources import ingest as ingest_sources
 from factorpanel.sources.tables import publish, table_path
@@ -63,88 +63,91 @@ def supporting_tables(spark: SparkSession, root: str) -> DataFrame:
 
 _RESULT_COLUMNS = ["test", "table_name", "column_name", "source", "failures"]
 
+# The declared data tests: per wide table, the columns tested for NULLs; every one of
+# these tables is also tested for unique (entity_id, year).
+_WIDE_TESTS = [
+    ("capital_additions", ["year", "annual_increase_1880usd_musd"]),
+    ("employment", ["year"]),
+    ("output_index", ["year"]),
+]
+_OBS_KEY = ["series_code", "entity_id", "year"]
 
-def _not_null_tests(df: DataFrame, table: str, cols: list[str]) -> tuple[DataFrame, list[tuple[str, DataFrame]]]:
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    rows = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit("not_null").alias("test"),
-                        F.lit(table).alias("table_name"),
-                        F.lit(c).alias("column_name"),
-                        F.lit(None).cast("string").alias("source"),
-                        F.col(c).cast("bigint").alias("failures"),
-                    )
-                    for c in cols
-                ]
-            )
-        )
-    )
-    offenders = [(f"not_null:{table}:{c}", df.where(F.col(c).isNull())) for c in cols]
-    return rows, offenders
 
-
-def _unique_test(df: DataFrame, table: str, cols: list[str], drop_null: list[str], source=None):
-    rows = df
-    for c in drop_null:
-        rows = rows.where(F.col(c).isNotNull())
-    dups = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    summary = dups.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("unique").alias("test"),
+def _result(test: str, table: str, columns: str, source, failures) -> Column:
+    return F.struct(
+        F.lit(test).alias("test"),
         F.lit(table).alias("table_name"),
-        F.lit(",".join(cols)).alias("column_name"),
+        F.lit(columns).alias("column_name"),
         F.lit(source).cast("string").alias("source"),
-        F.col("failures").cast("bigint"),
+        failures.cast("bigint").alias("failures"),
     )
-    return summary, [(f"unique:{table}:{','.join(cols)}:{source or ''}", dups)]
 
 
 def data_tests_run(spark: SparkSession, root: str, database: str = "data_tests") -> DataFrame:
     """Run the nine declared data tests; one row per test with its number of failures.
 
-    The tests are independent aggregations, so none stops another.  The offending
-    keys of every test are stored in ``<database>.offenders`` (test name and the key
-    as JSON).  For the observation tests the two sources are tested in one grouping.
+    Each wide table is read once: one aggregation per (entity_id, year) counts rows and
+    NULLs (NULL years form their own group), and every test on that table is answered
+    from it.  The observation tests group by (source, series_code, entity_id, year), NULL
+    years included.  The grouped counts are checkpointed, so the results and the stored
+    list of offending keys (``<database>.offenders``: test and key as JSON) come from one
+    pass over the inputs.  The tests are independent aggregations; none stops another.
     """
+    checkpoint_dir(spark)
+    groups = []
+    for table, null_cols in _WIDE_TESTS:
+        df = common.table(spark, root, table)
+        nulls = [c for c in null_cols if c != "year"]
+        grouped = df.groupBy("entity_id", "year").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in nulls],
+        )
+        groups.append((table, null_cols, nulls, grouped.checkpoint(eager=True)))
+    obs_dups = (
+        common.table(spark, root, "observations")
+        .groupBy("source", *_OBS_KEY)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .checkpoint(eager=True)
+    )
     results = []
     offenders = []
-    for table, extra in [("capital_additions", ["annual_increase_1880usd_musd"]), ("employment", []), ("output_index", [])]:
-        df = common.table(spark, root, table)
-        nn, off = _not_null_tests(df, table, ["year", *extra])
-        results.append(nn)
-        offenders += off
-        uq, off = _unique_test(df, table, ["entity_id", "year"], ["year"])
-        results.append(uq)
-        offenders += off
-    obs = common.table(spark, root, "observations")
-    key = ["series_code", "entity_id", "year"]
-    dups = obs.groupBy("source", *key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    per_source = dups.groupBy("source").agg(F.count(F.lit(1)).alias("failures"))
+    for table, null_cols, nulls, g in groups:
+        year_null = F.col("year").isNull()
+        duplicated = F.col("year").isNotNull() & (F.col("n") > 1)
+        tests = [
+            _result("not_null", table, "year", None, F.coalesce(F.sum(F.when(year_null, F.col("n"))), F.lit(0))),
+            *[_result("not_null", table, c, None, F.coalesce(F.sum(f"_null_{c}"), F.lit(0))) for c in nulls],
+            _result("unique", table, "entity_id,year", None, F.count_if(duplicated)),
+        ]
+        results.append(g.agg(F.array(*tests).alias("_r")).select(F.inline("_r")))
+        offenders.append(g.where(year_null).select(F.lit(f"not_null:{table}:year").alias("test"), F.to_json(F.struct("entity_id", "year", "n")).alias("offending")))
+        for c in nulls:
+            offenders.append(
+                g.where(F.col(f"_null_{c}") > 0).select(
+                    F.lit(f"not_null:{table}:{c}").alias("test"),
+                    F.to_json(F.struct("entity_id", "year", F.col(f"_null_{c}").alias("n"))).alias("offending"),
+                )
+            )
+        offenders.append(g.where(duplicated).select(F.lit(f"unique:{table}:entity_id,year").alias("test"), F.to_json(F.struct("entity_id", "year", "n")).alias("offending")))
+    per_source = obs_dups.agg(
+        F.array(
+            *[_result("unique", "observations", ",".join(_OBS_KEY), source, F.count_if(F.col("source") == source)) for source in ("hist", "census")]
+        ).alias("_r")
+    ).select(F.inline("_r"))
+    results.append(per_source)
     for source in ("hist", "census"):
-        summary = (
-            per_source.where(F.col("source") == source)
-            .select("failures")
-            .unionByName(spark.range(1).select(F.lit(0).cast("bigint").alias("failures")))
-            .agg(F.max("failures").alias("failures"))
-        )
-        results.append(
-            summary.select(
-                F.lit("unique").alias("test"),
-                F.lit("observations").alias("table_name"),
-                F.lit(",".join(key)).alias("column_name"),
-                F.lit(source).alias("source"),
-                F.col("failures").cast("bigint"),
+        offenders.append(
+            obs_dups.where(F.col("source") == source).select(
+                F.lit(f"unique:observations:{','.join(_OBS_KEY)}:{source}").alias("test"),
+                F.to_json(F.struct(*_OBS_KEY, "n")).alias("offending"),
             )
         )
-        offenders.append((f"unique:observations:{','.join(key)}:{source}", dups.where(F.col("source") == source).drop("source")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    listed = [df.select(F.lit(name).alias("test"), F.to_json(F.struct(*df.columns)).alias("offending")) for name, df in offenders]
-    all_offenders = listed[0]
-    for df in listed[1:]:
-        all_offenders = all_offenders.unionByName(df)
-    publish(all_offenders, f"{database}.offenders", "table")
+    listed = offenders[0]
+    for o in offenders[1:]:
+        listed = listed.unionByName(o)
+    publish(listed, f"{database}.offenders", "table")
     return publish(out.select(*_RESULT_COLUMNS), f"{database}.results", "table")

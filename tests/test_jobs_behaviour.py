@@ -136,7 +136,10 @@ def test_data_tests_list_offending_keys(spark, odd):
     results = {(r["test"], r["table_name"], r["column_name"], r["source"]): r["failures"] for r in feeds.data_tests_run(spark, odd).collect()}
     assert len(results) == 9
     offenders = spark.table("data_tests.offenders")
-    assert offenders.where(F.col("test") == "unique:employment:entity_id,year:").count() == results[("unique", "employment", "entity_id,year", None)]
+    assert offenders.where(F.col("test") == "unique:employment:entity_id,year").count() == results[("unique", "employment", "entity_id,year", None)]
+    assert offenders.where(F.col("test") == "unique:observations:series_code,entity_id,year:hist").count() == results[
+        ("unique", "observations", "series_code,entity_id,year", "hist")
+    ]
 
 
 def _plan(df) -> str:
