@@ -49,6 +49,9 @@ MODEL_COLUMNS = [
     "product_model_error",
 ]
 
+# A scenario specification is configuration read to the driver; this bounds it.
+MAX_SPEC_ROWS = 30_000
+
 SPEC_COLUMNS = ["scenario", "base_year", "factor", "layout", "table_name", "column_name", "source", "series_code"]
 
 
@@ -88,7 +91,10 @@ def collect_specs(specs) -> list[dict]:
     the driver once and turned into literal expressions in the plan.
     """
     if isinstance(specs, DataFrame):
-        return [r.asDict() for r in specs.select(*SPEC_COLUMNS).distinct().collect()]
+        rows = specs.select(*SPEC_COLUMNS).distinct().limit(MAX_SPEC_ROWS + 1).collect()
+        if len(rows) > MAX_SPEC_ROWS:
+            raise ScenarioError(f"the scenario specification has more than {MAX_SPEC_ROWS} rows; it is configuration, not data")
+        return [r.asDict() for r in rows]
     rows = []
     for r in specs:
         row = dict(zip(SPEC_COLUMNS, r)) if isinstance(r, (tuple, list)) else dict(r)

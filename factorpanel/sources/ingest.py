@@ -13,6 +13,9 @@ from factorpanel.sources.tables import publish
 
 RAW_COLUMNS = ["series_code", "entity_id", "year", "value", "revised_at"]
 
+# The registry is configuration read to the driver (one row per registered column); this bounds it.
+MAX_REGISTRY_ROWS = 100_000
+
 
 def ingest_sources(
     spark: SparkSession,
@@ -87,7 +90,10 @@ def registry_unpivot(
     """
     selected = registry.where(F.col("raw") & (F.col("unit") != F.lit("text")))
     # The registry is configuration (one row per registered column), read to build the plan.
-    entries = [r.asDict() for r in selected.select("series_id", "table_name", "column_name", "raw", "description").collect()]
+    collected = selected.select("series_id", "table_name", "column_name", "raw", "description").limit(MAX_REGISTRY_ROWS + 1).collect()
+    if len(collected) > MAX_REGISTRY_ROWS:
+        raise ValueError(f"the series registry has more than {MAX_REGISTRY_ROWS} selected rows; it is configuration, not data")
+    entries = [r.asDict() for r in collected]
     wanted: dict[str, dict[str, dict]] = {}
     for e in entries:
         wanted.setdefault(e["table_name"], {})[e["column_name"]] = e
