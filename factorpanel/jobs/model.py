@@ -118,6 +118,11 @@ def alpha_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.alpha_quantiles(scenario_estimates(spark, root), ("scenario",))
 
 
+def scenario_fit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per scenario: how many entities fit, and how many capital exponents lie in [0, 1]."""
+    return reports.scenario_fit_summary(scenario_estimates(spark, root), ("scenario",))
+
+
 def model_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per entity, how far the fitted model strays from actual product."""
     return reports.model_error_summary(production_series(spark, root), ENTITY)

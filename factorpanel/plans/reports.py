@@ -118,6 +118,24 @@ def alpha_quantiles(estimates: DataFrame, keys: Sequence[str] = ("scenario",), a
     )
 
 
+def scenario_fit_summary(estimates: DataFrame, keys: Sequence[str] = ("scenario",)) -> DataFrame:
+    """Per scenario: entities fitted, fits defined, exponents in [0, 1], mean pairs and the alpha range.
+
+    A quick comparison of input layouts: a scenario whose capital exponents fall
+    outside [0, 1] for many entities has inputs that do not fit the constant-returns
+    model.  One aggregation; every figure is exact.
+    """
+    alpha = F.col("alpha")
+    return estimates.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_entities"),
+        F.count(alpha).alias("n_fitted"),
+        F.count_if((alpha >= 0) & (alpha <= 1)).alias("n_alpha_in_unit_interval"),
+        F.avg("n_obs").alias("mean_n_obs"),
+        F.min(alpha).alias("min_alpha"),
+        F.max(alpha).alias("max_alpha"),
+    )
+
+
 def series_coverage(observations: DataFrame) -> DataFrame:
     """Per series code as stored: rows, year span and number of distinct entities.
 
