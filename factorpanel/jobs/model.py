@@ -7,11 +7,9 @@ a DataFrame.  Jobs that store results write them under the session's warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorpanel.jobs import common
-from factorpanel.operators import align
-from factorpanel.operators import quality
+from factorpanel.operators import align, quality
 from factorpanel.plans import panel as order_panel
 from factorpanel.plans import production as model
 from factorpanel.plans import reports
