@@ -36,6 +36,18 @@ def observation_revision_merge(spark: SparkSession, root: str) -> DataFrame:
     return current_store.read_current(spark, location)
 
 
+def observation_ambiguous_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed into the current-value store and return the keys it reports as ambiguous.
+
+    A key is ambiguous when different rows share its latest ``revised_at``; the store
+    keeps it out of the current table until a later version arrives.  Columns:
+    series_code, entity_id, year, revised_at (the shared stamp).
+    """
+    location = _store_for(spark, root, "observations_current")
+    current_store.merge_observations(common.table(spark, root, "observations"), location)
+    return current_store.read_ambiguous(spark, location)
+
+
 def observation_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Apply the feed as a stream to the stored table of current values and return its rows.
 
