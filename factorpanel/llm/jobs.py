@@ -5,9 +5,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factorpanel.llm import near_duplicates
+from factorpanel.llm import (
+    decontamination,
+    mixture,
+    near_duplicates,
+    quality_rules,
+    shards,
+    token_counts,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,3 +28,74 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies, by two-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), shingle_words=2)
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    judged = quality_rules.judge_documents(_table(spark, root, "documents").select("doc_id", "source", "text"))
+    return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix by target weights takes from every document."""
+    mixed = mixture.mix_sources(_table(spark, root, "documents").select("doc_id", "source", "text"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and place of every document, with as many rows in each of eight shards."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, root, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return shards.interleaved_shards(docs, n_shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 2,048 tokens.
+
+    ``tokenizer`` is a path; by default, ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names.
+    """
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    counted = token_counts.count_tokens(docs, path)
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_overlap(docs, _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+#: Hosts and paths that are decided by hand.
+URL_RULES = (
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("example.com/de/", "block"),
+    ("org/fr/", "allow"),
+)
+
+
+def filtered_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to crawl every page, by rules and, where none fits, by what they have in common."""
+    pages = url_filter.filter_urls(_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict")

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from factorpanel.llm.text_arrays import text_blocks
 from factorpanel.session import checkpoint_dir
 
 #: A join side is broadcast only after its rows were counted and are no more than this.
@@ -31,3 +37,21 @@ def fresh_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def with_text_columns(df: DataFrame, text: str, measure: Callable, fields: Sequence[str]) -> DataFrame:
+    """Add bigint columns that ``measure`` computes from blocks of the text column.
+
+    ``measure`` takes a :class:`~factorpanel.llm.text_arrays.TextBlock` and returns one array
+    with a value a text for each of ``fields``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [measure(block) for block in text_blocks(batch[text])]
+            if found:
+                new = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *fields])
+
+    schema = T.StructType([*df.schema.fields, *(T.StructField(k, T.LongType()) for k in fields)])
+    return df.mapInArrow(run, schema)
