@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorpanel.llm import (
     decontamination,
+    license_scan,
     mixture,
     near_duplicates,
+    personal_data,
     quality_rules,
+    repeated_passages,
     shards,
     token_counts,
     url_filter,
@@ -97,5 +100,33 @@ URL_RULES = (
 
 def filtered_pages(spark: SparkSession, root: str) -> DataFrame:
     """Whether to crawl every page, by rules and, where none fits, by what they have in common."""
-    pages = url_filter.filter_urls(_table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    pages = url_filter.filter_urls(pages, URL_RULES, url_filter.example_urls(spark))
     return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data, and of terms that reveal it, in every document."""
+    marked = personal_data.mark_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    counts = [
+        F.expr(f"CAST(size(filter(base, x -> x.kind = '{kind}')) AS bigint)").alias(f"n_{kind}")
+        for kind in personal_data.PATTERNS
+    ]
+    return marked.select(
+        "doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans")
+    )
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document: their names, and the best coverage of a template."""
+    found = license_scan.license_notices(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.array_join("licenses.name", ",").alias("licenses"), F.array_max("licenses.coverage").alias("coverage"))
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share with others."""
+    return repeated_passages.repeated_passages(_table(spark, root, "documents"))

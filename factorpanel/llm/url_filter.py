@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorpanel.llm.spark_tools import saved
@@ -25,6 +25,21 @@ FEATURES = 1 << 15
 
 _PARTS = "://([^/?#]*)([^?#]*)"
 
+#: Names of hosts and pages to block and to allow, from which examples are built.
+BLOCKED_NAMES = "casino poker jackpot bets slots pills pharmacy viagra adult porn escort loans spam ads tracker malware"
+ALLOWED_NAMES = (
+    "news weather library museum school university recipes garden travel history science health music sport books "
+    "maps city forum docs wiki shop photos theatre cinema kitchen nature animals physics letters village journal "
+    "radio bridge river mountain family village-hall open-data web-design"
+)
+
+
+def example_urls(spark: SparkSession) -> DataFrame:
+    """A small table of invented URLs (``url``, ``verdict``), with the same endings and paths for both verdicts."""
+    forms = ("http://{}.example.com/en/1", "https://www.{}.example.org/de/25.html", "https://my-{}.example.net/fr/")
+    names = [(x, "block") for x in BLOCKED_NAMES.split()] + [(x, "allow") for x in ALLOWED_NAMES.split()]
+    return spark.createDataFrame([(form.format(x), v) for x, v in names for form in forms], "url string, verdict string")
+
 
 def split_url(urls: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host`` (A-Z as a-z) and ``path``; both are empty for NULL and for URLs without ``://``."""
