@@ -105,6 +105,8 @@ def _components(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: i
     pairs = saved(found.where("a IS NOT NULL").select("a", "b", "weight").distinct())
     links, components = _confirm(docs, pairs, None, None, shingle_words, percent)
     long = found.where("unfinished IS NOT NULL").select(F.col("unfinished").alias("key")).distinct()
+    if long.isEmpty():
+        return components
     rest = lists.join(long, "key", "left_semi").join(components, "id", "left")
     rest = rest.withColumn("component", F.coalesce("component", "id"))
     pairs = saved(_unconnected_pairs(docs, rest, shingle_words, percent))
@@ -167,7 +169,7 @@ def _confirm(docs, pairs, links, components, shingle_words, percent) -> tuple[Da
         checked = saved(typical if nearest else pairs.select("a", "b"))
         if components is not None and checked.isEmpty():
             break
-        ids = saved(checked.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        ids = checked.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         texts = docs.join(broadcast_if_small(ids), "id", "left_semi")
         both = checked.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -18,9 +19,14 @@ BROADCAST_ROWS = 200_000
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, in the session's shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Compute a frame once and cut its lineage: write it to the session's shared checkpoint folder.
+
+    Unlike a checkpoint, a written table is computed once, and the planner knows its size.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
