@@ -41,13 +41,13 @@ def round_half_away(x: ColumnLike, digits: int = 0) -> Column:
 
 
 def nearest_int(x: ColumnLike) -> Column:
-    """Nearest integer as ``int``, ties to even (102.5 -> 102, 103.5 -> 104)."""
-    return F.rint(_double(x)).cast("int")
+    """Nearest integer as ``int``, ties to even (102.5 -> 102, 103.5 -> 104); NULL beyond the range of ``int``."""
+    return F.rint(_double(x)).try_cast("int")
 
 
 def whole_half_away(x: ColumnLike) -> Column:
-    """r0 as an integer: round half away from zero, then cast (104.5 -> 105)."""
-    return round_half_away(x, 0).cast("int")
+    """r0 as an integer: round half away from zero, then cast (104.5 -> 105); NULL beyond the range of ``int``."""
+    return round_half_away(x, 0).try_cast("int")
 
 
 def ratio(num: ColumnLike, den: ColumnLike, factor: float = 1.0) -> Column:

@@ -52,11 +52,19 @@ def production_series(spark: SparkSession, root: str) -> DataFrame:
     return model.production_series(normalize_inputs(spark, root), ENTITY)
 
 
+def sort_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """The model series in order of entity and year, as reports read it."""
+    return align.sort_by_period(production_series(spark, root), ENTITY)
+
+
+def first_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """The fit of the first entity, which a report of a single economy takes as its parameters."""
+    return model.first_estimate(production_estimates(spark, root), ENTITY)
+
+
 def attach_parameters(spark: SparkSession, root: str) -> DataFrame:
     """Each rebased row with its entity's alpha and scale."""
-    norm = normalize_inputs(spark, root)
-    est = model.production_estimates(norm, ENTITY)
-    return align.attach_parameters(norm, est.select("entity_id", "alpha", "scale"), ENTITY).select(
+    return model.fitted_parameters(normalize_inputs(spark, root), ENTITY).select(
         "entity_id", "year", "capital_norm", "labor_norm", "product_norm", "alpha", "scale"
     )
 

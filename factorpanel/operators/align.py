@@ -66,17 +66,12 @@ def attach_parameters(df: DataFrame, params: DataFrame, keys: Sequence[str] = ("
     """Put each entity's parameter row beside every one of its rows.
 
     With keys this is an inner equi-join (entities without parameters drop out).
-    Without keys ``params`` is a one-row relation (the single-series case): its first
-    row is read and attached as literals, and an empty one empties the result.
+    Without keys ``params`` is the small parameter table of a single series: each of its
+    rows (usually one) is put beside every row, and an empty one empties the result.
     """
     if keys:
         return df.join(params, list(keys), "inner")
-    first = params.limit(1).collect()
-    if not first:
-        return df.limit(0).select(
-            *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in params.schema.fields]
-        )
-    return df.withColumns({name: F.lit(value).cast(params.schema[name].dataType) for name, value in first[0].asDict().items()})
+    return df.crossJoin(params)
 
 
 def sort_by_period(df: DataFrame, keys: Sequence[str] = (), period: str = "year") -> DataFrame:

@@ -35,8 +35,12 @@ CURRENT_COLUMNS = ("series_code", "source", "entity_id", "year", "value", "revis
 
 def version_micros(col: str = VERSION) -> Column:
     """Microseconds since 1970 of a ``timestamp_ntz`` stamp, independent of the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(col))
+    # Built from the stamp's own fields: differences of stamps go through the session time
+    # zone, where an hour can be missing or repeat.
+    days = F.unix_date(F.col(col).cast("date")).cast("bigint")
+    minutes = (days * 24 + F.hour(col)) * 60 + F.minute(col)
+    seconds = F.extract(F.lit("SECOND"), F.col(col))
+    return minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
 def resolve_versions(

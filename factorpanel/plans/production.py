@@ -249,6 +249,24 @@ def _log_pairs() -> tuple[Column, Column]:
     return x, y
 
 
+# Spread of the log ratios up to which they count as constant: rebasing leaves noise in the last digits.
+CONSTANT_WITHIN = 1e-12
+
+
+def _fit(over=lambda aggregate: aggregate) -> tuple[Column, Column]:
+    """Slope and exp(intercept) of the log-linear fit, NULL for a constant regressor; ``over`` applies a window."""
+    x, y = _log_pairs()
+    used = F.when(y.isNotNull(), x)
+    varies = over(F.max(used)) - over(F.min(used)) > CONSTANT_WITHIN
+    return F.when(varies, over(F.regr_slope(y, x))), F.when(varies, F.exp(over(F.regr_intercept(y, x))))
+
+
+def fitted_parameters(df: DataFrame, keys: Sequence[str] = ("entity_id",)) -> DataFrame:
+    """Each row with ``alpha`` and ``scale`` of its entity's fit, computed in one pass over the entity."""
+    alpha, scale = _fit(lambda aggregate: aggregate.over(entity_window(keys)))
+    return df.withColumns({"alpha": alpha, "scale": scale})
+
+
 def production_estimates(df: DataFrame, keys: Sequence[str] = ("entity_id",)) -> DataFrame:
     """Per entity: ``alpha``, ``scale`` and ``n_obs`` of the log-linear least-squares fit.
 
@@ -257,10 +275,11 @@ def production_estimates(df: DataFrame, keys: Sequence[str] = ("entity_id",)) ->
     regressor give NULL ``alpha`` and ``scale``.
     """
     x, y = _log_pairs()
+    alpha, scale = _fit()
     grouped = df.groupBy(*keys) if keys else df.groupBy()
     return grouped.agg(
-        F.regr_slope(y, x).alias("alpha"),
-        F.exp(F.regr_intercept(y, x)).alias("scale"),
+        alpha.alias("alpha"),
+        scale.alias("scale"),
         F.regr_count(y, x).alias("n_obs"),
     )
 
@@ -274,15 +293,8 @@ def production_series(df: DataFrame, keys: Sequence[str] = ("entity_id",), perio
     are kept.  The fit is computed as a window over the entity, in the same stage as
     the trends.
     """
-    x, y = _log_pairs()
-    w = entity_window(keys)
-    metrics = productivity_metrics(df, keys, period)
-    fitted = metrics.withColumns(
-        {
-            "_alpha": F.regr_slope(y, x).over(w),
-            "_scale": F.exp(F.regr_intercept(y, x).over(w)),
-        }
-    )
+    alpha, scale = _fit(lambda aggregate: aggregate.over(entity_window(keys)))
+    fitted = productivity_metrics(df, keys, period).withColumns({"_alpha": alpha, "_scale": scale})
     model = production_output("capital_norm", "labor_norm", F.col("_scale"), F.col("_alpha"), F.lit(1.0) - F.col("_alpha"))
     out = fitted.withColumn("product_model", model)
     out = out.withColumn("product_model_trend", moving_average("product_model", keys, period))

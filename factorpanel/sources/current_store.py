@@ -29,7 +29,7 @@ DEFAULT_BUCKETS = 64
 
 STATE_SCHEMA = StructType(
     [OBSERVATIONS[c] for c in CURRENT_COLUMNS]
-    + [StructField("ambiguous", BooleanType(), True), StructField("bucket", IntegerType(), True)]
+    + [StructField(c, t, True) for c, t in (("ambiguous", BooleanType()), ("n_buckets", IntegerType()), ("bucket", IntegerType()))]
 )
 
 
@@ -42,7 +42,9 @@ def read_state(spark: SparkSession, location: str) -> DataFrame | None:
     """The stored state (current rows and ambiguity markers), or None before the first merge."""
     try:
         return spark.read.schema(STATE_SCHEMA).parquet(location)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -69,15 +71,18 @@ def merge_observations(batch: DataFrame, location: str, n_buckets: int = DEFAULT
     Rows with a NULL year are left out.  The latest ``revised_at`` wins per key,
     exact repeats count once, and different rows tied at the latest stamp make the
     key ambiguous.  Only buckets that the batch touches are read and rewritten.
-    The first merge into an empty location writes the resolved batch directly.
+    The first merge into an empty location writes the resolved batch directly and fixes
+    the number of buckets, which is stored with the rows; later merges keep to it.
     """
     spark = batch.sparkSession
+    state = read_state(spark, location)
+    kept = state.select("n_buckets").where("n_buckets IS NOT NULL").first() if state is not None else None
+    n_buckets = kept[0] if kept else n_buckets
     rows = (
         batch.where(F.col("year").isNotNull() & F.col(VERSION).isNotNull())
         .select(*KEY, *PAYLOAD, VERSION, F.lit(False).alias("ambiguous"))
         .withColumn("bucket", bucket_of(n_buckets))
     )
-    state = read_state(spark, location)
     candidates = rows
     if state is not None:
         # The touched buckets are at most n_buckets small integers.
@@ -86,9 +91,10 @@ def merge_observations(batch: DataFrame, location: str, n_buckets: int = DEFAULT
             return
         stored = state.where(F.col("bucket").isin(touched)).select(*KEY, *PAYLOAD, VERSION, "ambiguous", "bucket")
         candidates = stored.unionByName(rows)
-    # Grouping on the key plus its bucket lets the aggregation reuse the partitioning
-    # by bucket, so each task resolves whole buckets and writes one file per bucket.
-    resolved = resolve_versions(candidates.repartition("bucket"), key=(*KEY, "bucket")).select(*STATE_SCHEMA.fieldNames())
+    # Versions combine per key before any shuffle; only the resolved rows are dealt out by
+    # bucket, so that each bucket gets one file.
+    resolved = resolve_versions(candidates, key=(*KEY, "bucket")).withColumn("n_buckets", F.lit(n_buckets))
+    resolved = resolved.select(*STATE_SCHEMA.fieldNames()).repartition("bucket")
     if state is not None:
         # The result reads the files it is about to replace: cut the lineage first.
         checkpoint_dir(spark)

@@ -41,7 +41,7 @@ def ingest_long_sources(
     """Store ``<database>.<source>`` per source value, rows copied unchanged, and return them.
 
     One scan writes all sources at once, partitioned by ``source``, replacing earlier
-    content; each partition folder is then registered as table
+    content and any earlier table of these names; each partition folder is then registered as table
     ``<database>.<source>`` with the columns series_code, entity_id, year, value,
     revised_at.  A rerun, also after a stop part way, rewrites the same files and
     registrations.  Returns ``(source, *columns)`` of all stored rows.
@@ -55,7 +55,7 @@ def ingest_long_sources(
     stored = []
     for source in sources:
         name = f"`{database}`.`{source}`"
-        _drop_own_external(spark, database, source)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
         path = f"{location}/source={source}"
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{path}'")
         stored.append(spark.table(name).select(F.lit(source).alias("source"), *RAW_COLUMNS))
@@ -65,16 +65,6 @@ def ingest_long_sources(
     return out
 
 
-def _drop_own_external(spark: SparkSession, database: str, table: str) -> None:
-    """Forget an earlier registration of an external table; its files are kept."""
-    if not spark.catalog.tableExists(f"{database}.{table}"):
-        return
-    kind = spark.catalog.getTable(f"{database}.{table}").tableType
-    if kind != "EXTERNAL":
-        raise ValueError(f"{database}.{table} exists and is not an external table; refusing to replace it")
-    spark.sql(f"DROP TABLE `{database}`.`{table}`")
-
-
 def registry_unpivot(
     tables: Mapping[str, DataFrame],
     registry: DataFrame,
