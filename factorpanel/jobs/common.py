@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factorpanel.operators.clean import clean_rows
 from factorpanel.operators.revisions import latest_versions
 from factorpanel.plans import paper
-from factorpanel.plans.production import SPEC_COLUMNS, collect_specs, scenario_spec_rows
+from factorpanel.plans.production import SPEC_COLUMNS, scenario_spec_rows
 from factorpanel.sources.schemas import SCENARIOS, WIDE_TABLES
 from factorpanel.sources.tables import read_table
 
@@ -65,9 +65,13 @@ def spec_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, SCENARIOS).select(*SPEC_COLUMNS)
 
 
-def scenario_specs(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> list[dict]:
-    """Rows of the scenarios table (configuration), exact copies dropped, optionally only ``only``."""
+def scenario_specs(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Rows of the scenarios table, optionally only those of the scenarios ``only``."""
     specs = read_table(spark, root, "scenarios")
-    if only is not None:
-        specs = specs.where(F.col("scenario").isin(list(only)))
-    return collect_specs(specs)
+    return specs if only is None else specs.where(F.col("scenario").isin(list(only)))
+
+
+def scenario_observations(spark: SparkSession, root: str, specs: DataFrame) -> DataFrame:
+    """Latest version of every observation that a long factor of ``specs`` reads."""
+    codes = specs.where("layout = 'long'").select("series_code")
+    return latest_versions(read_table(spark, root, "observations").join(codes, "series_code", "left_semi"))

@@ -76,8 +76,7 @@ def base_period_values(spark: SparkSession, root: str) -> DataFrame:
 
 def _scenario_inputs(spark: SparkSession, root: str, only=None):
     specs = common.scenario_specs(spark, root, only)
-    current = common.current_observations(spark, root, model.long_codes(specs))
-    return specs, current, common.wide_sources(spark, root)
+    return specs, common.scenario_observations(spark, root, specs), common.wide_sources(spark, root)
 
 
 def scenario_estimates(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ measured side is small), so no side is broadcast on trust.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,41 @@ def on_columns(keys: Sequence[str] = ("entity_id",), period: str = "year") -> li
     return [*keys, period]
 
 
+def find_columns(named: DataFrame, tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, str]], list[str]]:
+    """The ``table_name`` and ``column_name`` pairs in ``named`` that ``tables`` have, and those that they lack.
+
+    There are at most as many pairs as the tables have columns.  Of the lacking ones, the first 20
+    are given, as ``table.column``, for an error message.
+    """
+    known = F.lit(False)
+    for name, df in tables.items():
+        known = known | ((F.col("table_name") == name) & F.col("column_name").isin(df.columns))
+    pairs = named.select("table_name", "column_name", F.coalesce(known, F.lit(False)).alias("known")).distinct()
+    missing = pairs.where("NOT known").orderBy("table_name", "column_name").limit(20).collect()
+    found = pairs.where("known").collect()
+    return sorted((r["table_name"], r["column_name"]) for r in found), [f"{r['table_name']}.{r['column_name']}" for r in missing]
+
+
+def columns_as_rows(
+    tables: Mapping[str, DataFrame],
+    columns: Sequence[tuple[str, str]],
+    keys: Sequence[str] = ("entity_id",),
+    period: str = "year",
+) -> DataFrame:
+    """``(table_name, column_name, *keys, period, value)`` for each value of the named columns; one scan a table."""
+    if not columns:
+        none = F.lit(None).cast("string")
+        empty = next(iter(tables.values())).limit(0)
+        return empty.select(none.alias("table_name"), none.alias("column_name"), *keys, period, none.cast("double").alias("value"))
+    parts = []
+    for table in sorted({t for t, _ in columns}):
+        own = [c for t, c in columns if t == table]
+        df = tables[table].select(*keys, period, *(F.col(c).cast("double").alias(c) for c in own))
+        long = df.unpivot([*keys, period], own, "column_name", "value")
+        parts.append(long.select(F.lit(table).alias("table_name"), "column_name", *keys, period, "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stage_long_series(df: DataFrame, keys: Sequence[str] = ("entity_id",), period: str = "year") -> DataFrame:
     """Canonical ``(*keys, period, series_code, value)`` view of a long table; no casts or filters."""
     return df.select(*keys, period, "series_code", "value")

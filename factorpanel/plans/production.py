@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.functions.numeric import log_value, production_output, ratio, relative_error
+from factorpanel.operators.align import columns_as_rows, find_columns
 from factorpanel.operators.series import entity_window, index_to_base, moving_average
+from factorpanel.sources.schemas import SCENARIOS
 
 FACTORS = ("capital", "labor", "product")
 
@@ -49,8 +51,8 @@ MODEL_COLUMNS = [
     "product_model_error",
 ]
 
-# A scenario specification is configuration read to the driver; this bounds it.
-MAX_SPEC_ROWS = 30_000
+#: A scenario specification is broadcast only after its rows were counted and are no more than this.
+BROADCAST_SPECS = 100_000
 
 SPEC_COLUMNS = ["scenario", "base_year", "factor", "layout", "table_name", "column_name", "source", "series_code"]
 
@@ -84,80 +86,16 @@ def scenario_spec_rows(name: str, base_year: int, factors: Mapping[str, Mapping[
     return rows
 
 
-def collect_specs(specs) -> list[dict]:
-    """Scenario specification rows as dicts; a DataFrame is collected after dropping exact copies.
-
-    The specification is configuration (three rows per scenario), so it is read to
-    the driver once and turned into literal expressions in the plan.
-    """
-    if isinstance(specs, DataFrame):
-        rows = specs.select(*SPEC_COLUMNS).distinct().limit(MAX_SPEC_ROWS + 1).collect()
-        if len(rows) > MAX_SPEC_ROWS:
-            raise ScenarioError(f"the scenario specification has more than {MAX_SPEC_ROWS} rows; it is configuration, not data")
-        return [r.asDict() for r in rows]
-    rows = []
-    for r in specs:
-        row = dict(zip(SPEC_COLUMNS, r)) if isinstance(r, (tuple, list)) else dict(r)
-        if row not in rows:
-            rows.append(row)
-    return rows
-
-
-def long_codes(specs) -> list[str]:
-    """Distinct series codes that long factors of ``specs`` read."""
-    return sorted({r["series_code"] for r in collect_specs(specs) if r["layout"] == "long" and r["series_code"] is not None})
+def long_codes(specs: Sequence[tuple]) -> list[str]:
+    """Distinct series codes that the long factors of specification rows read."""
+    rows = [dict(zip(SPEC_COLUMNS, r, strict=True)) for r in specs]
+    return sorted({r["series_code"] for r in rows if r["layout"] == "long" and r["series_code"] is not None})
 
 
-def _targets(rows: list[dict]) -> Column:
-    """Literal array of (scenario, base_year, factor) structs."""
-    return F.array(
-        *[
-            F.struct(F.lit(r["scenario"]).alias("scenario"), F.lit(r["base_year"]).cast("int").alias("base_year"), F.lit(r["factor"]).alias("factor"))
-            for r in rows
-        ]
-    )
-
-
-def _factor_rows_long(rows: list[dict], current: DataFrame, keys: Sequence[str], period: str) -> DataFrame | None:
-    by_code: dict[str, list[dict]] = {}
-    for r in rows:
-        if r["layout"] == "long" and r["series_code"] is not None:
-            by_code.setdefault(r["series_code"], []).append(r)
-    if not by_code:
-        return None
-    # Each code fans out to the scenario factors that use it, through a literal map:
-    # no join, and the current rows are never shuffled for it.
-    lookup = F.create_map(*[x for code in sorted(by_code) for x in (F.lit(code), _targets(by_code[code]))])
-    picked = current.where(F.col("series_code").isin(sorted(by_code)))
-    exploded = picked.select(*keys, period, F.col("value").cast("double").alias("value"), F.explode(lookup[F.col("series_code")]).alias("_t"))
-    return exploded.select("_t.scenario", "_t.base_year", "_t.factor", *keys, period, "value")
-
-
-def _factor_rows_wide(rows: list[dict], wide_sources: Mapping[str, DataFrame], keys: Sequence[str], period: str) -> DataFrame | None:
-    pairs: dict[tuple[str, str], list[dict]] = {}
-    missing = []
-    for r in rows:
-        if r["layout"] != "wide":
-            continue
-        src = wide_sources.get(r["table_name"])
-        if src is None:
-            missing.append(f"scenario {r['scenario']!r}: table {r['table_name']!r} is not available")
-        elif r["column_name"] is None or r["column_name"] not in src.columns:
-            missing.append(f"scenario {r['scenario']!r}: column {r['column_name']!r} is not in table {r['table_name']!r}")
-        else:
-            pairs.setdefault((r["table_name"], r["column_name"]), []).append(r)
-    if missing:
-        raise ScenarioError("; ".join(sorted(set(missing))))
-    parts = [
-        wide_sources[table].select(*keys, period, F.col(column).cast("double").alias("value"), F.explode(_targets(targets)).alias("_t"))
-        for (table, column), targets in sorted(pairs.items())
-    ]
-    if not parts:
-        return None
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    return values.select("_t.scenario", "_t.base_year", "_t.factor", *keys, period, "value")
+def _factor_rows(values: DataFrame, specs: DataFrame, small: bool, on: Sequence[str]) -> DataFrame:
+    """Each value once for every scenario factor that reads its series."""
+    targets = specs.select(*on, "scenario", "base_year", "factor")
+    return values.join(F.broadcast(targets) if small else targets, list(on)).drop(*on)
 
 
 def assemble_inputs(
@@ -182,20 +120,18 @@ def assemble_inputs(
     observations and cleaned tables are).  All scenarios resolve in one aggregation
     on ``(scenario, *keys, period)`` instead of one three-way join per scenario.
     """
-    rows = collect_specs(specs)
-    parts = [p for p in (_factor_rows_long(rows, current, keys, period), _factor_rows_wide(rows, wide_sources, keys, period)) if p is not None]
-    if not parts:
-        # no scenario names a factor: no rows, with the usual columns
-        return current.limit(0).select(
-            F.lit(None).cast("string").alias("scenario"),
-            F.lit(None).cast("int").alias("base_year"),
-            *keys,
-            period,
-            *[F.lit(None).cast("double").alias(f) for f in FACTORS],
-        )
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
+    if not isinstance(specs, DataFrame):
+        specs = current.sparkSession.createDataFrame(list(specs), SCENARIOS)
+    small = specs.count() <= BROADCAST_SPECS
+    observed = current.select("series_code", *keys, period, F.col("value").cast("double").alias("value"))
+    values = _factor_rows(observed, specs.where("layout = 'long'"), small, ["series_code"])
+    wide = specs.where("layout = 'wide'")
+    columns, missing = find_columns(wide, wide_sources)
+    if missing:
+        raise ScenarioError("columns that scenarios name are not available: " + ", ".join(missing))
+    if columns:
+        measured = columns_as_rows(wide_sources, columns, keys, period)
+        values = values.unionByName(_factor_rows(measured, wide, small, ["table_name", "column_name"]))
     present = [F.max(F.when(F.col("factor") == f, F.lit(1))).alias(f"_has_{f}") for f in FACTORS]
     measures = [F.max(F.when(F.col("factor") == f, F.col("value"))).alias(f) for f in FACTORS]
     values = values.where(F.col(period).isNotNull())

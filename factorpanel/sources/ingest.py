@@ -7,15 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorpanel.operators.align import columns_as_rows, find_columns
 from factorpanel.session import stored_location
 from factorpanel.sources.schemas import OBSERVATIONS
 from factorpanel.sources.tables import publish
 
 RAW_COLUMNS = ["series_code", "entity_id", "year", "value", "revised_at"]
 
-# The registry is configuration read to the driver (one row per registered column); this bounds it.
-MAX_REGISTRY_ROWS = 100_000
-
 
 def ingest_sources(
     spark: SparkSession,
@@ -75,71 +73,16 @@ def registry_unpivot(
 
     Registry rows with ``raw`` true and a unit other than ``text`` select columns;
     matching is on table and column name, never on the series id.  Every row of the
-    named table is kept as stored.  Columns: series_id, table_name, column_name,
-    *keys, period, value, raw, description.
+    named table is kept as stored, once for each entry that names the column.  Columns:
+    series_id, table_name, column_name, *keys, period, value, raw, description.
     """
     selected = registry.where(F.col("raw") & (F.col("unit") != F.lit("text")))
-    # The registry is configuration (one row per registered column), read to build the plan.
-    collected = selected.select("series_id", "table_name", "column_name", "raw", "description").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(collected) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"the series registry has more than {MAX_REGISTRY_ROWS} selected rows; it is configuration, not data")
-    entries = [r.asDict() for r in collected]
-    wanted: dict[str, dict[str, dict]] = {}
-    for e in entries:
-        wanted.setdefault(e["table_name"], {})[e["column_name"]] = e
-    missing = [f"{t}.{c}" for t, cols in wanted.items() for c in cols if t not in tables or c not in tables[t].columns]
+    columns, missing = find_columns(selected, tables)
     if missing:
-        raise ValueError("registered columns not found: " + ", ".join(sorted(missing)))
-    parts = []
-    for table in sorted(wanted):
-        cols = sorted(wanted[table])
-        # one scan per table: unpivot its registered columns, then attach each
-        # column's registry entry through a literal map (no join)
-        meta = F.create_map(
-            *[
-                x
-                for c in cols
-                for x in (
-                    F.lit(c),
-                    F.struct(
-                        F.lit(wanted[table][c]["series_id"]).alias("series_id"),
-                        F.lit(wanted[table][c]["raw"]).alias("raw"),
-                        F.lit(wanted[table][c]["description"]).alias("description"),
-                    ),
-                )
-            ]
-        )
-        df = tables[table].select(*keys, period, *[F.col(c).cast("double").alias(c) for c in cols])
-        long = df.unpivot([*keys, period], cols, "column_name", "value")
-        parts.append(
-            long.select(
-                meta[F.col("column_name")]["series_id"].alias("series_id"),
-                F.lit(table).alias("table_name"),
-                "column_name",
-                *keys,
-                period,
-                "value",
-                meta[F.col("column_name")]["raw"].alias("raw"),
-                meta[F.col("column_name")]["description"].alias("description"),
-            )
-        )
-    if not parts:
-        # nothing registered: no rows, with the usual columns
-        any_table = next(iter(tables.values()))
-        return any_table.limit(0).select(
-            F.lit(None).cast("string").alias("series_id"),
-            F.lit(None).cast("string").alias("table_name"),
-            F.lit(None).cast("string").alias("column_name"),
-            *keys,
-            period,
-            F.lit(None).cast("double").alias("value"),
-            F.lit(None).cast("boolean").alias("raw"),
-            F.lit(None).cast("string").alias("description"),
-        )
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    return values
+        raise ValueError("registered columns not found: " + ", ".join(missing))
+    entries = selected.select("series_id", "table_name", "column_name", "raw", "description")
+    values = columns_as_rows(tables, columns, keys, period).join(entries, ["table_name", "column_name"])
+    return values.select("series_id", "table_name", "column_name", *keys, period, "value", "raw", "description")
 
 
 def publish_unchanged(tables: Mapping[str, DataFrame], database: str = "supporting") -> dict[str, DataFrame]:

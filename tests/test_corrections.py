@@ -12,7 +12,7 @@ from factorpanel.operators.align import attach_parameters
 from factorpanel.operators.revisions import latest_versions
 from factorpanel.plans import production
 from factorpanel.sources import current_store
-from factorpanel.sources.ingest import ingest_long_sources
+from factorpanel.sources.ingest import ingest_long_sources, registry_unpivot
 
 FEED = "series_code string, source string, entity_id bigint, year int, value double, revised_at timestamp_ntz"
 
@@ -64,3 +64,26 @@ def test_store_keeps_its_number_of_buckets(spark, tmp_path):
     for n_buckets in (8, 16):
         current_store.merge_observations(feed, str(tmp_path / "store"), n_buckets)
     assert current_store.read_current(spark, str(tmp_path / "store")).count() == 50
+
+
+def test_scenario_table_of_any_length(spark, monkeypatch):
+    count = 40_000
+    codes = F.array(*(F.struct(F.lit(f).alias("factor"), F.lit(f).alias("series_code")) for f in production.FACTORS))
+    none = F.lit(None).cast("string")
+    specs = spark.range(count).select(F.col("id").cast("string").alias("scenario"), F.lit(1900).alias("base_year"), F.inline(codes))
+    specs = specs.select("*", F.lit("long").alias("layout"), *(none.alias(c) for c in ("table_name", "column_name", "source")))
+    current = spark.createDataFrame([(f, 1, 1900, 1.0) for f in production.FACTORS], "series_code string, entity_id bigint, year int, value double")
+    for most in (production.BROADCAST_SPECS, 10):
+        monkeypatch.setattr(production, "BROADCAST_SPECS", most)
+        assert production.assemble_inputs(specs, current, {}).count() == count
+
+
+def test_registry_keeps_every_entry_of_a_column(spark):
+    table = spark.createDataFrame([(1, 1900, 2.0)], "entity_id bigint, year int, x double")
+    columns = "series_id string, table_name string, column_name string, raw boolean, description string, unit string"
+    entries = [(f"S{i}", "t", "x", True, "d", "index") for i in range(120_000)]
+    registry = spark.createDataFrame(entries[:2], columns)
+    assert sorted(r.series_id for r in registry_unpivot({"t": table}, registry).collect()) == ["S0", "S1"]
+    assert registry_unpivot({"t": table}, spark.createDataFrame(entries, columns)).count() == len(entries)
+    with pytest.raises(ValueError, match="t.missing"):
+        registry_unpivot({"t": table}, spark.createDataFrame([("S", "t", "missing", True, "d", "index")], columns))
