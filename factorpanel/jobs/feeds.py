@@ -57,7 +57,7 @@ def observation_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     feed = table_path(root, "observations")
     tag = source_tag(feed)
     location = stored_location(spark, "observations_streamed", tag)
-    query = start_observation_merge(spark, feed, location, stream_checkpoint_location(spark, feed, location))
+    query = start_observation_merge(spark, feed, location, stream_checkpoint_location(feed, location))
     query.awaitTermination()
     return current_store.read_current(spark, location)
 

@@ -75,16 +75,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The stable checkpoint folder named in ``spark.checkpoint.dir``, or ``_checkpoints`` in the warehouse.
 
     Unlike the per-application folder that reliable checkpoints use, this location is
-    the same in every run, as streaming checkpoints need.
+    the same in every run.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     return configured or _join(warehouse_dir(spark), "_checkpoints")
 
 
-def stream_checkpoint_location(spark: SparkSession, feed: str, store: str) -> str:
+def stream_checkpoint_location(feed: str, store: str) -> str:
     """Streaming checkpoint of the query that applies ``feed`` to ``store``.
 
-    Keyed by both, so the progress recorded always belongs to the store it describes:
-    a new store (for example in another warehouse) starts from the beginning of the feed.
+    It lies inside the store, so the progress recorded always belongs to the rows it describes:
+    a store that is new, or was lost, starts from the beginning of the feed.
     """
-    return _join(checkpoint_root(spark), "streams", source_tag(f"{feed}|{store}"))
+    return _join(store, "_progress", source_tag(feed))
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system's object."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found

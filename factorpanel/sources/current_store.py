@@ -1,107 +1,75 @@
 """Stored table of current observation values, updated by merging batches.
 
-Spark's Parquet tables have no ``MERGE``, so the store is laid out for upserts by
-hand: rows are partitioned by ``bucket``, a hash of the key, and a merge rewrites
-only the buckets that the batch touches.  Within a touched bucket the stored rows
-and the batch rows are resolved together (see
-:mod:`factorpanel.operators.revisions`), the result is checkpointed to cut the
-lineage to the files about to be replaced, and the buckets are overwritten
-dynamically.  Ambiguous keys are stored as markers (``ambiguous = true``) so that a
-later batch with an older stamp cannot resurrect them, and they are reported by
-:func:`read_ambiguous`.
-
-Merging the same rows again changes nothing, so a batch replayed after a failure
-(for example by a restarted stream) is harmless.
+Spark's Parquet tables have no ``MERGE``, so each merge writes a new version of the table to a
+folder of its own: the stored rows and the batch resolved together (see
+:mod:`factorpanel.operators.revisions`).  Versions combine per key before the shuffle.  Readers take
+the newest complete version.  Spark marks a folder as complete only when all its files are in place,
+so a merge that is stopped part way changes nothing, and a result that was read before a merge stays
+valid after it.
+
+Ambiguous keys are stored as markers (``ambiguous = true``) so that a later batch with an older
+stamp cannot resurrect them, and they are reported by :func:`read_ambiguous`.
+
+Merging the same rows again changes no value, so a batch replayed after a failure (for example by a
+restarted stream) is harmless.  A store takes one merge at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from factorpanel.operators.revisions import CURRENT_COLUMNS, KEY, PAYLOAD, VERSION, resolve_versions
-from factorpanel.session import checkpoint_dir
+from factorpanel.session import hadoop_path
 from factorpanel.sources.schemas import OBSERVATIONS
 
-DEFAULT_BUCKETS = 64
-
-STATE_SCHEMA = StructType(
-    [OBSERVATIONS[c] for c in CURRENT_COLUMNS]
-    + [StructField(c, t, True) for c, t in (("ambiguous", BooleanType()), ("n_buckets", IntegerType()), ("bucket", IntegerType()))]
-)
+STATE_SCHEMA = StructType([OBSERVATIONS[c] for c in CURRENT_COLUMNS] + [StructField("ambiguous", BooleanType(), True)])
 
 
-def bucket_of(n_buckets: int):
-    """Bucket of a key: a stable 64-bit hash of series_code, entity_id and year, modulo ``n_buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(n_buckets)).cast("int")
+def complete_versions(spark: SparkSession, location: str) -> list[str]:
+    """Folder names of the store's complete versions, oldest first."""
+    files, folder = hadoop_path(spark, location)
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return sorted(n for n in names if n.startswith("version-") and files.exists(hadoop_path(spark, f"{location}/{n}/_SUCCESS")[1]))
 
 
-def read_state(spark: SparkSession, location: str) -> DataFrame | None:
-    """The stored state (current rows and ambiguity markers), or None before the first merge."""
-    try:
-        return spark.read.schema(STATE_SCHEMA).parquet(location)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def read_state(spark: SparkSession, location: str) -> DataFrame:
+    """The stored state: current rows and ambiguity markers; no rows before the first merge."""
+    versions = complete_versions(spark, location)
+    if not versions:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{location}/{versions[-1]}")
 
 
 def read_current(spark: SparkSession, location: str) -> DataFrame:
     """Current rows of the store: one per unambiguous key."""
-    state = read_state(spark, location)
-    if state is None:
-        return spark.createDataFrame([], StructType([OBSERVATIONS[c] for c in CURRENT_COLUMNS]))
-    return state.where(~F.col("ambiguous")).select(*CURRENT_COLUMNS)
+    return read_state(spark, location).where(~F.col("ambiguous")).select(*CURRENT_COLUMNS)
 
 
 def read_ambiguous(spark: SparkSession, location: str) -> DataFrame:
     """Ambiguous keys of the store with the stamp their different rows share."""
-    state = read_state(spark, location)
-    schema = StructType([OBSERVATIONS[c] for c in (*KEY, VERSION)])
-    if state is None:
-        return spark.createDataFrame([], schema)
-    return state.where(F.col("ambiguous")).select(*KEY, VERSION)
+    return read_state(spark, location).where(F.col("ambiguous")).select(*KEY, VERSION)
 
 
-def merge_observations(batch: DataFrame, location: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert a batch of observation rows into the store at ``location``.
+def merge_observations(batch: DataFrame, location: str) -> str:
+    """Upsert a batch of observation rows into the store at ``location``; returns the new version's folder.
 
     Rows with a NULL year are left out.  The latest ``revised_at`` wins per key,
     exact repeats count once, and different rows tied at the latest stamp make the
-    key ambiguous.  Only buckets that the batch touches are read and rewritten.
-    The first merge into an empty location writes the resolved batch directly and fixes
-    the number of buckets, which is stored with the rows; later merges keep to it.
+    key ambiguous.  Earlier versions stay for those who read them.
     """
     spark = batch.sparkSession
-    state = read_state(spark, location)
-    kept = state.select("n_buckets").where("n_buckets IS NOT NULL").first() if state is not None else None
-    n_buckets = kept[0] if kept else n_buckets
-    rows = (
-        batch.where(F.col("year").isNotNull() & F.col(VERSION).isNotNull())
-        .select(*KEY, *PAYLOAD, VERSION, F.lit(False).alias("ambiguous"))
-        .withColumn("bucket", bucket_of(n_buckets))
-    )
-    candidates = rows
-    if state is not None:
-        # The touched buckets are at most n_buckets small integers.
-        touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-        if not touched:
-            return
-        stored = state.where(F.col("bucket").isin(touched)).select(*KEY, *PAYLOAD, VERSION, "ambiguous", "bucket")
-        candidates = stored.unionByName(rows)
-    # Versions combine per key before any shuffle; only the resolved rows are dealt out by
-    # bucket, so that each bucket gets one file.
-    resolved = resolve_versions(candidates, key=(*KEY, "bucket")).withColumn("n_buckets", F.lit(n_buckets))
-    resolved = resolved.select(*STATE_SCHEMA.fieldNames()).repartition("bucket")
-    if state is not None:
-        # The result reads the files it is about to replace: cut the lineage first.
-        checkpoint_dir(spark)
-        resolved = resolved.checkpoint(eager=True)
-    (
-        resolved.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(location)
-    )
+    rows = batch.where(F.col("year").isNotNull() & F.col(VERSION).isNotNull())
+    rows = rows.select(*KEY, *PAYLOAD, VERSION, F.lit(False).alias("ambiguous"))
+    versions = complete_versions(spark, location)
+    if versions:
+        rows = read_state(spark, location).select(*rows.columns).unionByName(rows)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 0
+    path = f"{location}/version-{number:010d}-{uuid.uuid4().hex}"
+    resolve_versions(rows).select(*STATE_SCHEMA.fieldNames()).write.parquet(path)
+    return path

@@ -18,16 +18,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from factorpanel.sources.current_store import DEFAULT_BUCKETS, merge_observations
+from factorpanel.session import hadoop_path
+from factorpanel.sources.current_store import merge_observations
 from factorpanel.sources.schemas import OBSERVATIONS
 
+#: Of the store's versions that a query wrote itself, it keeps so many; readers of older ones must be done.
+KEPT_VERSIONS = 5
+
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+    files, found = hadoop_path(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
 
 
 def start_observation_merge(
@@ -35,7 +37,6 @@ def start_observation_merge(
     feed_path: str,
     store_location: str,
     checkpoint_location: str,
-    n_buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -54,8 +55,13 @@ def start_observation_merge(
         parent, _, name = feed_path.rstrip("/").rpartition("/")
         stream = reader.option("pathGlobFilter", name).parquet(parent)
 
+    written = []
+
     def apply_batch(batch, _batch_id):
-        merge_observations(batch, store_location, n_buckets)
+        written.append(merge_observations(batch, store_location))
+        if len(written) > KEPT_VERSIONS:
+            files, oldest = hadoop_path(spark, written.pop(0))
+            files.delete(oldest, True)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

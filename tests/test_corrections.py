@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,14 +59,28 @@ def test_ingest_replaces_a_managed_table(spark):
     assert spark.table("replaced.hist").count() == 1
 
 
-def test_store_keeps_its_number_of_buckets(spark, tmp_path):
+def test_merging_again_keeps_one_row_a_key(spark, tmp_path):
     rows = [("A", "hist", i, 1900, 1.0, dt.datetime(2000, 1, 1)) for i in range(50)]
     feed = spark.createDataFrame(rows, FEED)
-    for n_buckets in (8, 16):
-        current_store.merge_observations(feed, str(tmp_path / "store"), n_buckets)
+    for partitions in (8, 16):
+        current_store.merge_observations(feed.repartition(partitions), str(tmp_path / "store"))
     assert current_store.read_current(spark, str(tmp_path / "store")).count() == 50
 
 
+def test_a_stopped_merge_changes_nothing(spark, tmp_path):
+    store = str(tmp_path / "store")
+    first = spark.createDataFrame([("A", "hist", 1, 1900, 1.0, dt.datetime(2000, 1, 1))], FEED)
+    later = spark.createDataFrame([("A", "hist", 1, 1900, 2.0, dt.datetime(2000, 1, 2))], FEED)
+    current_store.merge_observations(first, store)
+    before = current_store.read_current(spark, store)
+    stopped = current_store.merge_observations(later, store)
+    os.remove(f"{stopped}/_SUCCESS")  # as if the merge had ended before all files were in place
+    assert [r.value for r in current_store.read_current(spark, store).collect()] == [1.0]
+    current_store.merge_observations(later, store)
+    assert [r.value for r in current_store.read_current(spark, store).collect()] == [2.0]
+    assert [r.value for r in before.collect()] == [1.0]
+
+
 def test_scenario_table_of_any_length(spark, monkeypatch):
     count = 40_000
     codes = F.array(*(F.struct(F.lit(f).alias("factor"), F.lit(f).alias("series_code")) for f in production.FACTORS))

@@ -63,7 +63,7 @@ def test_batches_in_any_order_and_again(spark, scratch_dir):
         location = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
         parts = [ROWS[0:4], ROWS[4:7], ROWS[7:]]
         for i in order:
-            merge_observations(spark.createDataFrame(parts[i], OBSERVATIONS), location, n_buckets=4)
+            merge_observations(spark.createDataFrame(parts[i], OBSERVATIONS), location)
         assert_same_rows(_sorted(read_current(spark, location)), _sorted(_expected(spark)), f"order {order}")
         amb = read_ambiguous(spark, location).collect()
         assert [(r["series_code"], r["entity_id"], r["year"]) for r in amb] == [("HK1001", 1, 1902)]
@@ -80,8 +80,8 @@ def test_store_equals_one_shot_on_odd_feed(spark, odd, scratch_dir):
         obs.where(F.col("revised_at") <= stamps[0]),
     ]
     for b in batches:
-        merge_observations(b, location, n_buckets=8)
-    merge_observations(batches[1], location, n_buckets=8)
+        merge_observations(b, location)
+    merge_observations(batches[1], location)
     assert_same_rows(_sorted(read_current(spark, location)), _sorted(latest_versions(obs)), "store")
 
 
@@ -104,12 +104,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch_dir):
 
     land(0)
     land(1)
-    q = start_observation_merge(spark, feed, store, checkpoint, n_buckets=8, max_files_per_trigger=1)
+    q = start_observation_merge(spark, feed, store, checkpoint, max_files_per_trigger=1)
     q.awaitTermination()
     land(2)
     land(3)
     # restart from the checkpoint: only the new files are read
-    q = start_observation_merge(spark, feed, store, checkpoint, n_buckets=8, max_files_per_trigger=1)
+    q = start_observation_merge(spark, feed, store, checkpoint, max_files_per_trigger=1)
     q.awaitTermination()
     assert q.lastProgress is not None
     assert_same_rows(_sorted(read_current(spark, store)), _sorted(latest_versions(obs)), "stream")
