@@ -1,7 +1,11 @@
-"""Passages that repeat across documents, found with MinHash bands on short paragraphs.
+"""Passages that repeat across documents, found by equal runs of words and by similar sentences.
 
-Texts are cut at line ends and at the ends of sentences, so a passage is cut in the same places
-wherever it stands, also in the midst of a longer paragraph.  Equal pieces collapse into one.
+Equal runs are found whatever the punctuation: of the hashes of all word windows, those are kept that
+are the lowest among their neighbours.  The words alone decide which, so copies of a passage keep the
+same ones wherever they stand, and a copied run of over 50 words always holds enough of them.
+
+Passages with small changes are found by their sentences.  Texts are cut at line ends and at the ends
+of sentences, and equal pieces collapse into one.
 The others are hashed into bands of few rows, which let similar pieces collide with high
 probability.  Colliding pieces are verified by the exact Jaccard index of their five-word shingles,
 and links give components.  Neighbouring pieces that stand in other documents too make up a passage.
@@ -13,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,25 +28,32 @@ from factorpanel.llm.text_arrays import Words, find_words, mix, text_blocks, win
 SHINGLE_WORDS = 5
 #: With three bands of two rows, pairs of a similarity of 0.8 collide in 95 of 100 cases.
 BANDS, ROWS = 3, 2
-#: Words in neighbouring repeated pieces that make a passage.  A repeated passage of over 50 words
-#: has at least about so many in whole sentences.
+#: Words in neighbouring repeated pieces that make a passage.
 PASSAGE_WORDS = 25
+#: Words of a window, and neighbouring windows of which the lowest is kept.  Kept windows leave no gap,
+#: and in a run of n words that stands elsewhere too they cover all but 12 words at either end, so at
+#: least 27 words if n is over 50.
+WINDOW_WORDS = 13
 
+#: ``next`` is the place from which on a piece counts as a neighbour.
+_PLACE = "id bigint, first int, end int, next int, sentence boolean, piece bigint"
 _FACTORS = mix(np.arange(BANDS * ROWS, dtype=np.uint64)) | np.uint64(1)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """One row for each passage of a document that stands in other documents as well.
 
+    Every run of over 50 words that stands in another document too is part of a passage, but for up to 12
+    words at either end that aren't whole sentences.
+
     Columns: ``key``, ``first`` and ``end`` (words of the text, end exclusive), ``n_words`` (words in
-    repeated pieces), ``passage`` (the smallest class of its pieces) and ``removed`` (false where all
-    its pieces occur here first, by smallest key).  NULL, empty and short texts have no passages, nor
+    repeated pieces), ``passage`` (the smallest class of its sentences, or of its windows if it has no whole
+    sentence) and ``removed`` (false where all its pieces occur here first, by smallest key).  NULL, empty and short texts have no passages, nor
     have rows without a key.  Rows that repeat a key count as one document.  An empty table gives an
     empty result.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    schema = "id bigint, place int, first int, end int, piece bigint, bands array<bigint>"
-    pieces = docs.mapInArrow(_pieces, schema)
+    pieces = docs.mapInArrow(_pieces, f"{_PLACE}, bands array<bigint>")
     kinds = pieces.groupBy("piece").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.first("bands").alias("bands"))
     kinds = saved(kinds)
     classes = _similar_classes(docs, kinds, percent)
@@ -49,17 +61,28 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     grouped = thin.join(classes, "piece").groupBy("class").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     near = classes.join(grouped, "class").select("piece", "class", "low", "high")
     exact = thin.where("low < high").join(classes, "piece", "left_anti").withColumn("class", F.col("piece"))
-    repeated = exact.unionByName(near.where("low < high")).select("piece", "class", "low")
-    found = pieces.select("id", "place", "first", "end", "piece").join(repeated, "piece")
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("id").orderBy("place"))
-    passages = found.withColumn("run", run).groupBy("id", "run").agg(
+    windows = docs.mapInArrow(_windows, _PLACE).groupBy("piece").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    exact = exact.unionByName(windows.where("low < high").withColumn("class", F.col("piece")))
+    repeated = saved(exact.unionByName(near.where("low < high")).select("piece", "class", "low"))
+    found = docs.mapInArrow(_all_pieces, _PLACE).join(broadcast_if_small(repeated), "piece")
+    return _joined(found).withColumnRenamed("id", key)
+
+
+def _joined(found: DataFrame) -> DataFrame:
+    """Passages made of repeated pieces that overlap or have at most short sentences between them."""
+    order = Window.partitionBy("id").orderBy("first", "end", "piece")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumns({"covered": F.max("end").over(before), "reached": F.max("next").over(before)})
+    begins = F.coalesce(F.col("first") > F.col("reached"), F.lit(True)).cast("int")
+    new = F.greatest(F.col("end") - F.greatest("first", F.coalesce("covered", F.lit(0))), F.lit(0))
+    passages = found.withColumns({"run": F.sum(begins).over(order), "new": new}).groupBy("id", "run").agg(
         F.min("first").alias("first"),
         F.max("end").alias("end"),
-        F.sum(F.col("end") - F.col("first")).alias("n_words"),
-        F.min("class").alias("passage"),
+        F.sum("new").alias("n_words"),
+        F.coalesce(F.min(F.when(F.col("sentence"), F.col("class"))), F.min("class")).alias("passage"),
         F.max(F.col("low") < F.col("id")).alias("removed"),
     )
-    return passages.where(F.col("n_words") >= PASSAGE_WORDS).drop("run").withColumnRenamed("id", key)
+    return passages.where(F.col("n_words") >= PASSAGE_WORDS).drop("run")
 
 
 def _similar_classes(docs: DataFrame, kinds: DataFrame, percent: int) -> DataFrame:
@@ -111,16 +134,44 @@ def _pieces(batches: Iterator[pa.RecordBatch], shingles: bool = False) -> Iterat
             lowest = [np.minimum.reduceat(windows * factor, edges[:-1]) for factor in _FACTORS]
             bands = np.stack([mix(mix(lowest[i * ROWS] + np.uint64(i)) ^ lowest[i * ROWS + 1]) for i in range(BANDS)], axis=1)
             text = owners[first]
-            before = np.searchsorted(text, text)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["id"].slice(block.first, block.n_texts).take(pa.array(text)),
-                    pa.array((np.arange(len(text)) - before).astype(np.int32)),
-                    *(pa.array((x - words.bounds[text]).astype(np.int32)) for x in (first, end)),
-                    pa.array(pieces),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(text) + 1) * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64))
-                    ),
-                ],
-                names=["id", "place", "first", "end", "piece", "bands"],
-            )
+            after = np.append(first[1:], words.bounds[-1])
+            after = np.minimum(after, words.bounds[text + 1])
+            places = _place_columns(batch, block, words, text, (first, end, after), pieces, sentence=True)
+            ends = pa.array(np.arange(len(text) + 1) * BANDS, pa.int32())
+            places.append(pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))))
+            yield pa.RecordBatch.from_arrays(places, names=["id", "first", "end", "next", "sentence", "piece", "bands"])
+
+
+def _place_columns(batch, block, words, text, places, pieces, sentence) -> list[pa.Array]:
+    """The columns of :data:`_PLACE`; ``places`` count the words of the block."""
+    return [
+        batch["id"].slice(block.first, block.n_texts).take(pa.array(text)),
+        *(pa.array((x - words.bounds[text]).astype(np.int32)) for x in places),
+        pa.array(np.full(len(text), sentence)),
+        pa.array(pieces),
+    ]
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of :data:`WINDOW_WORDS` words whose hash is the lowest of as many neighbouring windows."""
+    for batch in batches:
+        for block in text_blocks(batch["text"]):
+            words = find_words(block)
+            values, starts = window_hashes(word_hashes(block, words, lower=True), words, WINDOW_WORDS)
+            if len(values) < WINDOW_WORDS:
+                continue
+            owners = words.owners[starts]
+            lowest = sliding_window_view(values, WINDOW_WORDS).min(axis=1)
+            lowest = np.where(owners[WINDOW_WORDS - 1 :] == owners[: 1 - WINDOW_WORDS], lowest, np.uint64(0))
+            around = np.pad(lowest, WINDOW_WORDS - 1)
+            kept = np.flatnonzero(sliding_window_view(around, WINDOW_WORDS).max(axis=1) == values)
+            first, hashes = starts[kept], values[kept].view(np.int64)
+            end = first + WINDOW_WORDS
+            places = _place_columns(batch, block, words, owners[kept], (first, end, end), hashes, sentence=False)
+            yield pa.RecordBatch.from_arrays(places, names=["id", "first", "end", "next", "sentence", "piece"])
+
+
+def _all_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (x.drop_columns(["bands"]) for x in _pieces([batch]))
+        yield from _windows([batch])

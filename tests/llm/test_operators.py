@@ -180,6 +180,24 @@ def test_passage_within_longer_text_is_found(spark):
     assert [(r.doc_id, r.first, r.end, r.removed) for r in found] == [(0, 22, 88, False), (1, 22, 88, True), (2, 22, 88, True)]
 
 
+@pytest.mark.parametrize("mark", [(3, "!!"), (70, "."), (10**6, "")], ids=["short", "long", "none"])
+def test_every_copied_run_of_over_50_words_is_found(spark, mark):
+    draw = random.Random(4)
+    every, sign = mark
+
+    def text(n):
+        return ["".join(draw.choices("abcdefgh", k=6)) + sign * (i % every == every - 1) for i in range(n)]
+
+    texts = []
+    for _ in range(100):
+        run = text(51)
+        texts += [" ".join(text(draw.randint(0, 60)) + run + text(draw.randint(0, 60))) for _ in range(2)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, " ".join(text(300)))], "doc_id bigint, text string")
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert sorted(r.doc_id for r in found) == list(range(200))
+    assert all(27 <= r.n_words <= r.end - r.first <= 51 and r.removed == (r.doc_id % 2 == 1) for r in found)
+
+
 def test_urls_by_rule_and_by_classifier(spark):
     urls = ["http://a.NET/x", "http://a.example.net/en/1", "http://net", None, "nonsense", "http://big-casino.example.com/fr/3", "http://old-library.example.com/fr/3"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
