@@ -314,15 +314,21 @@ def _full_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _unconnected_pairs(docs: DataFrame, lists: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs of list members in different components that may be similar.
-
-    Two sets whose first common value, in order of rarity, stands at certain places can't share
-    more than the values from there on.
-    """
+    """The pairs of list members in different components that may be similar."""
     mixed = lists.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     ids = saved(lists.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct())
     members = docs.join(broadcast_if_small(ids.select("id")), "id", "left_semi")
-    rows = _rarest(saved(_full_sets(members, shingle_words, percent)), "shingles").join(ids, "id")
+    return unconnected_pairs(saved(_full_sets(members, shingle_words, percent)), ids, percent)
+
+
+def unconnected_pairs(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets in different components that may be similar.
+
+    ``sets`` has ``id``, ``shingles``, their number ``n`` and the ``least`` number that similar sets
+    share; ``ids`` has the ``component`` of each ``id``.  Two sets whose first common value, in order of
+    rarity, stands at certain places can't share more than the values from there on.
+    """
+    rows = _rarest(sets, "shingles").join(ids, "id")
     rows = saved(rows.select("key", "id", "component", "n", F.expr("n - place").alias("rest")))
     a = rows.select("key", *(F.col(c).alias(f"{c}_a") for c in rows.columns[1:]))
     b = rows.select("key", *(F.col(c).alias(f"{c}_b") for c in rows.columns[1:]))

@@ -5,10 +5,10 @@ are the lowest among their neighbours.  The words alone decide which, so copies
 same ones wherever they stand, and a copied run of over 50 words always holds enough of them.
 
 Passages with small changes are found by their sentences.  Texts are cut at line ends and at the ends
-of sentences, and equal pieces collapse into one.
-The others are hashed into bands of few rows, which let similar pieces collide with high
-probability.  Colliding pieces are verified by the exact Jaccard index of their five-word shingles,
-and links give components.  Neighbouring pieces that stand in other documents too make up a passage.
+of sentences, and equal pieces collapse into one.  Two similar sentences always share one of the lowest
+hashes of their five-word shingles, so sentences need only be compared with those that have one of these
+in common.  Pairs are verified by the exact Jaccard index, and links give components.  Neighbouring
+pieces that stand in other documents too make up a passage.
 """
 
 from __future__ import annotations
@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.llm.components import connected_components
+from factorpanel.llm.near_duplicates import unconnected_pairs
 from factorpanel.llm.spark_tools import broadcast_if_small, saved
 from factorpanel.llm.text_arrays import Words, find_words, mix, text_blocks, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-#: With three bands of two rows, pairs of a similarity of 0.8 collide in 95 of 100 cases.
-BANDS, ROWS = 3, 2
 #: Words in neighbouring repeated pieces that make a passage.
 PASSAGE_WORDS = 25
 #: Words of a window, and neighbouring windows of which the lowest is kept.  Kept windows leave no gap,
@@ -37,7 +36,6 @@ WINDOW_WORDS = 13
 
 #: ``next`` is the place from which on a piece counts as a neighbour.
 _PLACE = "id bigint, first int, end int, next int, sentence boolean, piece bigint"
-_FACTORS = mix(np.arange(BANDS * ROWS, dtype=np.uint64)) | np.uint64(1)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -48,13 +46,13 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Columns: ``key``, ``first`` and ``end`` (words of the text, end exclusive), ``n_words`` (words in
     repeated pieces), ``passage`` (the smallest class of its sentences, or of its windows if it has no whole
-    sentence) and ``removed`` (false where all its pieces occur here first, by smallest key).  NULL, empty and short texts have no passages, nor
-    have rows without a key.  Rows that repeat a key count as one document.  An empty table gives an
-    empty result.
+    sentence) and ``removed`` (false where all its pieces occur here first, by smallest key).  NULL, empty
+    and short texts have no passages, nor have rows without a key.  Rows that repeat a key count as one
+    document.  An empty table gives an empty result.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    pieces = docs.mapInArrow(_pieces, f"{_PLACE}, bands array<bigint>")
-    kinds = pieces.groupBy("piece").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.first("bands").alias("bands"))
+    pieces = docs.mapInArrow(lambda batches: _pieces(batches, percent), f"{_PLACE}, keys array<bigint>")
+    kinds = pieces.groupBy("piece").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.first("keys").alias("keys"))
     kinds = saved(kinds)
     classes = _similar_classes(docs, kinds, percent)
     thin = kinds.select("piece", "low", "high")
@@ -86,23 +84,46 @@ def _joined(found: DataFrame) -> DataFrame:
 
 
 def _similar_classes(docs: DataFrame, kinds: DataFrame, percent: int) -> DataFrame:
-    """``class``: the component of each piece that is similar to another one."""
-    bands = kinds.select("piece", F.explode("bands").alias("band"))
-    ends = bands.groupBy("band").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a < b")
-    pairs = bands.join(ends, "band").select("piece", F.explode(F.array("a", "b")).alias("other"))
-    pairs = saved(pairs.where("piece <> other").select(F.least("piece", "other").alias("a"), F.greatest("piece", "other").alias("b")).distinct())
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("piece")).distinct())
-    sets = docs.mapInArrow(lambda batches: _pieces(batches, shingles=True), "piece bigint, shingles array<bigint>")
-    sets = saved(sets.join(broadcast_if_small(wanted), "piece", "left_semi").groupBy("piece").agg(F.first("shingles").alias("s")))
-    both = pairs.join(sets.select(F.col("piece").alias("a"), F.col("s").alias("s_a")), "a")
-    both = both.join(sets.select(F.col("piece").alias("b"), F.col("s").alias("s_b")), "b")
-    alike = f"100 * size(array_intersect(s_a, s_b)) >= {percent} * size(array_union(s_a, s_b))"
-    links = connected_components(both.where(alike).select("a", "b"))
-    return saved(links.select(F.col("id").alias("piece"), F.col("component").alias("class")))
+    """``class``: the component of each piece that is similar to another one.
 
+    The pieces under a key are first compared with its smallest and largest piece, which joins most of
+    them.  Those that aren't connected by then are matched by the rarest of all their shingles.
+    """
+    keys = kinds.select("piece", F.explode("keys").alias("key"))
+    ends = keys.groupBy("key").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a < b")
+    shared = saved(keys.join(ends, "key"))
+    wanted = saved(shared.select("piece").distinct())
+    sets = docs.mapInArrow(lambda batches: _pieces(batches, percent, shingles=True), "piece bigint, shingles array<bigint>")
+    sets = saved(sets.join(broadcast_if_small(wanted), "piece", "left_semi").groupBy("piece").agg(F.first("shingles").alias("s")))
 
-def _pieces(batches: Iterator[pa.RecordBatch], shingles: bool = False) -> Iterator[pa.RecordBatch]:
-    """Sentences of :data:`SHINGLE_WORDS` words or more: their place in the text, hash and bands, or shingles."""
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets.select(F.col("piece").alias("a"), F.col("s").alias("s_a")), "a")
+        both = both.join(sets.select(F.col("piece").alias("b"), F.col("s").alias("s_b")), "b")
+        common = F.size(F.array_intersect("s_a", "s_b"))
+        return both.where((100 + percent) * common >= percent * (F.size("s_a") + F.size("s_b"))).select("a", "b")
+
+    pairs = shared.select("piece", F.explode(F.array("a", "b")).alias("other")).where("piece <> other")
+    links = saved(alike(pairs.select(F.least("piece", "other").alias("a"), F.greatest("piece", "other").alias("b")).distinct()))
+    components = saved(connected_components(links)).select(F.col("id").alias("piece"), "component")
+    members = shared.select("key", "piece").join(components, "piece", "left")
+    members = members.withColumn("component", F.coalesce("component", "piece"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
+    ids = saved(members.join(mixed, "key", "left_semi").select(F.col("piece").alias("id"), "component").distinct())
+    if not ids.isEmpty():
+        rest = sets.select(F.col("piece").alias("id"), F.col("s").alias("shingles"), F.size("s").alias("n"))
+        rest = rest.join(broadcast_if_small(ids.select("id")), "id", "left_semi")
+        rest = rest.withColumn("least", F.expr(f"(n * {percent} + 99) div 100"))
+        new = saved(alike(unconnected_pairs(rest, ids, percent).select("a", "b")))
+        components = saved(connected_components(links.unionByName(new))).select(F.col("id").alias("piece"), "component")
+    return components.withColumnRenamed("component", "class")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], percent: int, shingles: bool = False) -> Iterator[pa.RecordBatch]:
+    """Sentences of :data:`SHINGLE_WORDS` words or more: their place in the text, hash and keys, or shingles.
+
+    Of two sets with n distinct shingles and the wanted similarity, each shares ``percent`` of n.  So the
+    lowest shingle that they share is among the lowest of either: all but that number of them, and one.
+    """
     for batch in batches:
         for block in text_blocks(batch["text"]):
             words = find_words(block)
@@ -126,20 +147,26 @@ def _pieces(batches: Iterator[pa.RecordBatch], shingles: bool = False) -> Iterat
             place = np.arange(len(hashes)) - np.repeat(own.bounds[:-1], sizes)
             pieces = np.add.reduceat(mix(hashes ^ mix(place.astype(np.uint64))), own.bounds[:-1]).view(np.int64)
             windows, starts = window_hashes(hashes, own, SHINGLE_WORDS)
-            edges = np.searchsorted(starts, own.bounds)
+            owner = np.repeat(np.arange(len(sizes)), sizes)[starts]
+            order = np.lexsort((windows, owner))
+            windows, owner = windows[order], owner[order]
+            new = np.append(True, (windows[1:] != windows[:-1]) | (owner[1:] != owner[:-1]))
+            windows, owner = windows[new], owner[new]
+            edges = np.searchsorted(owner, np.arange(len(sizes) + 1))
             if shingles:
                 sets = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(windows.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(pieces), sets], names=["piece", "shingles"])
                 continue
-            lowest = [np.minimum.reduceat(windows * factor, edges[:-1]) for factor in _FACTORS]
-            bands = np.stack([mix(mix(lowest[i * ROWS] + np.uint64(i)) ^ lowest[i * ROWS + 1]) for i in range(BANDS)], axis=1)
+            counts = np.diff(edges)
+            n_keys = counts - (counts * percent + 99) // 100 + 1
+            keys = windows[np.arange(len(windows)) - edges[owner] < n_keys[owner]]
             text = owners[first]
             after = np.append(first[1:], words.bounds[-1])
             after = np.minimum(after, words.bounds[text + 1])
             places = _place_columns(batch, block, words, text, (first, end, after), pieces, sentence=True)
-            ends = pa.array(np.arange(len(text) + 1) * BANDS, pa.int32())
-            places.append(pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))))
-            yield pa.RecordBatch.from_arrays(places, names=["id", "first", "end", "next", "sentence", "piece", "bands"])
+            ends = pa.array(np.append(0, np.cumsum(n_keys)), pa.int32())
+            places.append(pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))))
+            yield pa.RecordBatch.from_arrays(places, names=["id", "first", "end", "next", "sentence", "piece", "keys"])
 
 
 def _place_columns(batch, block, words, text, places, pieces, sentence) -> list[pa.Array]:
@@ -173,5 +200,5 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _all_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (x.drop_columns(["bands"]) for x in _pieces([batch]))
+        yield from (x.drop_columns(["keys"]) for x in _pieces([batch], 100))
         yield from _windows([batch])

@@ -198,6 +198,24 @@ def test_every_copied_run_of_over_50_words_is_found(spark, mark):
     assert all(27 <= r.n_words <= r.end - r.first <= 51 and r.removed == (r.doc_id % 2 == 1) for r in found)
 
 
+def test_all_similar_sentences_are_linked(spark):
+    draw = random.Random(5)
+    text = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    common, texts = text(8), []
+    for _ in range(150):
+        own = text(12)  # a pair shares 16 of 20 shingles, and 4 with all others
+        texts += [" ".join([*text(2), *own, *common]), " ".join([*own, *common, *text(2)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kinds = docs.selectExpr("doc_id AS id", "text")
+    pieces = kinds.mapInArrow(lambda x: repeated_passages._pieces(x, 80), f"{repeated_passages._PLACE}, keys array<bigint>")
+    classes = repeated_passages._similar_classes(kinds, pieces.select("piece", "keys"), 80)
+    found = pieces.select("id", "piece").join(classes, "piece").collect()
+    groups = {}
+    for r in found:
+        groups.setdefault(r["class"], set()).add(r.id)
+    assert sorted(map(sorted, groups.values())) == [[2 * i, 2 * i + 1] for i in range(150)]
+
+
 def test_urls_by_rule_and_by_classifier(spark):
     urls = ["http://a.NET/x", "http://a.example.net/en/1", "http://net", None, "nonsense", "http://big-casino.example.com/fr/3", "http://old-library.example.com/fr/3"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
