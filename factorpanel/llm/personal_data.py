@@ -93,19 +93,21 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Terms are runs of four letters or more that stand beside the value in a line.  With ``p`` the
     part of a term's lines that hold the value, and ``q`` the part of all lines that do, the term
-    carries log(p / q) / log(1 / q) of the value's information.
+    carries log(p / q) / log(1 / q) of the value's information.  Lines that repeat count as often as
+    they stand there, but as one towards :data:`LEAST_LINES`.
     """
     lines = docs.where(F.size("base") > 0).select(
         F.array_distinct("base.value").alias("values"), F.explode(F.split(text, "\n")).alias("line")
     )
-    beside = lines.select(F.explode("values").alias("value"), "line").where(F.contains("line", "value")).distinct()
+    beside = lines.select(F.explode("values").alias("value"), "line").where(F.contains("line", "value"))
+    beside = beside.groupBy("value", "line").agg(F.count("*").alias("copies"))
     rest = F.replace("line", F.col("value"), F.lit(" "))
-    joint = beside.select("value", F.explode(_terms(rest)).alias("term")).groupBy("value", "term").agg(
-        F.count("*").alias("both")
+    joint = beside.select("value", "copies", F.explode(_terms(rest)).alias("term")).groupBy("value", "term").agg(
+        F.sum("copies").alias("both"), F.count("*").alias("different")
     )
-    joint = saved(joint.where(F.col("both") >= LEAST_LINES))
+    joint = saved(joint.where(F.col("different") >= LEAST_LINES))
     every = docs.select(F.explode(F.split(text, "\n")).alias("line")).where("line <> ''")
-    holds = beside.groupBy("value").agg(F.count("*").alias("lines"))
+    holds = beside.groupBy("value").agg(F.sum("copies").alias("lines"))
     wanted = broadcast_if_small(saved(joint.select("term").distinct()))
     counts = every.select(F.explode(_terms("line")).alias("term")).join(wanted, "term")
     counts = counts.groupBy("term").agg(F.count("*").alias("n"))

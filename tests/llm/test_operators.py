@@ -110,6 +110,14 @@ def test_terms_that_always_stand_beside_a_value_are_marked(spark):
     assert spans == {"Zebulon"}
 
 
+def test_terms_in_copied_lines_are_marked(spark):
+    # An invented name and number.
+    texts = [f"Ask Zebulon at +1 555 123 4567 about item {chr(97 + i) * 5}" for i in range(5)] * 20 + ["Ask about item"] * 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spans = {x.value for r in personal_data.mark_personal_data(docs).collect() for x in r.spans if x.kind == "term"}
+    assert spans == {"Zebulon"}
+
+
 def test_token_counts_equal_the_tokenizer(rows):
     from tokenizers import Tokenizer
 
