@@ -126,7 +126,11 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
 
     ``weight`` is high for the members most typical of a group, whose values are most frequent.
     """
-    least = F.when(F.col("n") > KEPT, least_shared(KEPT, percent)).otherwise(F.expr(f"(n * {percent} + 99) div 100"))
+    many = least_shared(KEPT, percent)
+    # A sketch that holds its whole set may have a larger partner, whose sketch lacks some values of both.
+    partial = f"greatest(n - (n * 100 div {percent} - {KEPT}), {many})"
+    few = F.expr(f"least((n * {percent} + 99) div 100, {partial})")
+    least = F.when(F.col("n") > KEPT, many).otherwise(few)
     return _rarest(sets.withColumn("least", least), "sketch").join(sets.select("id", "sketch"), "id")
 
 

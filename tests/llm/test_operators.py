@@ -71,6 +71,18 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     }
 
 
+def test_short_texts_are_linked_to_copies_with_words_added(spark):
+    draw = random.Random(6)
+    texts = []
+    for _ in range(100):
+        words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(41)]
+        texts += [" ".join(words[:33]), " ".join(words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = near_duplicates.near_duplicate_groups(docs, shingle_words=2).collect()
+    assert {r.n_shingles for r in got} == {32, 40}
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in got)
+
+
 def test_components_by_rounds_and_by_one_task(spark, monkeypatch):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40) if i % 10] + [(5, 5)], "a bigint, b bigint")
     want = {i: (i - 1) // 10 * 10 + 1 for i in range(1, 41)}
