@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -88,17 +89,18 @@ def best_cover(
     of them stands is aligned, with room for a quarter more words around it.
     """
     present = [i for i, word in enumerate(template) if word in places]
-    if not template or len(present) < least * len(template):
+    needed = ceil(least * len(template) - 1e-9)  # products such as 0.55 * 20 come out a little too high
+    if not template or len(present) < needed:
         return None
     # A good place lacks few words, so it has one of the rarest.
-    rare = sorted(present, key=lambda i: len(places[template[i]]))[: int(len(template) * (1 - least)) + 1]
+    rare = sorted(present, key=lambda i: len(places[template[i]]))[: len(template) - needed + 1]
     room = len(template) // 4 + 1
     best = None
     for start in sorted({place - i for i in rare for place in places[template[i]]}):
         first = max(start - room, 0)
         pairs = align(template, text[first : max(start + len(template) + room, 0)].tolist())
         cover = len(pairs) / len(template)
-        if cover >= least and (best is None or cover > best[0]):
+        if pairs and len(pairs) >= needed and (best is None or cover > best[0]):
             best = (cover, first + pairs[0][1], first + pairs[-1][1] + 1)
     return best
 

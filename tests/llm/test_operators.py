@@ -189,6 +189,14 @@ def test_license_notices_with_changes(spark):
     assert [[x.name for x in r.licenses] for r in found] == [["MIT"], ["Apache-2.0"], [], []]
 
 
+def test_license_notice_whose_missing_word_stands_elsewhere(spark):
+    # Invented sentences around a common notice.
+    text = "Version two was released in May after a long wait by all who use it. Licensed under the MIT License"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    (found,) = license_scan.license_notices(docs).collect()
+    assert [(x.name, x.coverage, x.first, x.end) for x in found.licenses] == [("MIT", 0.8, 16, 20)]
+
+
 def test_passage_within_longer_text_is_found(spark):
     draw = random.Random(2)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
