@@ -48,13 +48,12 @@ def part_panel(lineitem: DataFrame) -> DataFrame:
 def supplier_nation_panel(lineitem: DataFrame, supplier: DataFrame) -> DataFrame:
     """``(entity, year, capital, labor, product)`` per supplier nation and ship year.
 
-    Lines without a supplier, a supplier nation or a ship date are left out; NULL
-    measures are skipped in the sums; every line counts, repeated keys included.
+    Lines without a supplier or a ship date are left out; suppliers of no known nation
+    form the entity NULL; NULL measures are skipped in the sums; every line counts,
+    repeated keys included.
     """
     per_supplier = _sum_lines(_line_measures(lineitem, "l_suppkey"), ["l_suppkey", "year"])
-    nations = supplier.where(F.col("s_nationkey").isNotNull()).select(
-        F.col("s_suppkey").alias("l_suppkey"), F.col("s_nationkey").alias("entity")
-    )
+    nations = supplier.select(F.col("s_suppkey").alias("l_suppkey"), F.col("s_nationkey").alias("entity"))
     joined = per_supplier.join(nations, "l_suppkey", "inner")
     return joined.groupBy("entity", "year").agg(
         F.sum("capital").alias("capital"),

@@ -63,11 +63,12 @@ CAPITAL_COMPONENT_COLUMNS = [
     "buildings_pct_total_capital",
     "machinery_value_musd",
     "machinery_pct_total_capital",
+    "specified_capital_goods_value_musd",
 ]
 
 
 def capital_components(df: DataFrame, keys: Sequence[str] = ("entity_id",), period: str = "year") -> DataFrame:
-    """The four component measures plus ``capital_total_musd`` = buildings value + machinery value.
+    """The five input measures plus ``capital_total_musd`` = buildings value + machinery value.
 
     Rows are passed through as stored; the share columns are not checked.
     """

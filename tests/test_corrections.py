@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorpanel.functions.numeric import nearest_int
+from factorpanel.jobs import paper
 from factorpanel.operators.align import attach_parameters
 from factorpanel.operators.revisions import latest_versions
 from factorpanel.plans import production
+from factorpanel.plans.panel import supplier_nation_panel
 from factorpanel.sources import current_store
 from factorpanel.sources.ingest import ingest_long_sources, registry_unpivot
+from factorpanel.sources.tables import read_table
 
 FEED = "series_code string, source string, entity_id bigint, year int, value double, revised_at timestamp_ntz"
 
@@ -102,3 +105,21 @@ def test_registry_keeps_every_entry_of_a_column(spark):
     assert registry_unpivot({"t": table}, spark.createDataFrame(entries, columns)).count() == len(entries)
     with pytest.raises(ValueError, match="t.missing"):
         registry_unpivot({"t": table}, spark.createDataFrame([("S", "t", "missing", True, "d", "index")], columns))
+
+
+def test_capital_components_keep_every_input_measure(spark, sf0001):
+    stored = read_table(spark, sf0001, "capital_components")
+    out = paper.capital_components(spark, sf0001)
+    assert "specified_capital_goods_value_musd" in out.columns
+    assert out.columns == [*stored.columns, "capital_total_musd"]
+    assert out.select(*stored.columns).exceptAll(stored).isEmpty()
+
+
+def test_suppliers_without_a_nation_form_an_entity_of_their_own(spark):
+    lines = spark.createDataFrame(
+        [(1, 10.0, 2.0, dt.date(1995, 1, 1)), (2, 20.0, 3.0, dt.date(1995, 5, 1)), (3, 1.0, 1.0, dt.date(1995, 5, 1)), (None, 5.0, 1.0, dt.date(1995, 1, 1))],
+        "l_suppkey bigint, l_extendedprice double, l_quantity double, l_shipdate date",
+    )
+    suppliers = spark.createDataFrame([(1, 7), (2, None)], "s_suppkey bigint, s_nationkey int")
+    rows = {tuple(r) for r in supplier_nation_panel(lines, suppliers).select("entity", "year", "capital", "labor", "product").collect()}
+    assert rows == {(7, 1995, 1000, 2.0, 1), (None, 1995, 2000, 3.0, 1)}
