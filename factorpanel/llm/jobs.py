@@ -16,11 +16,14 @@ from factorpanel.llm import (
     mixture,
     near_duplicates,
     personal_data,
+    phrase_mining,
     quality_rules,
     repeated_passages,
     shards,
+    token_alignment,
     token_counts,
     url_filter,
+    vector_search,
 )
 
 
@@ -130,3 +133,29 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that documents share with others."""
     return repeated_passages.repeated_passages(_table(spark, root, "documents"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return phrase_mining.mine_phrases(_table(spark, root, "documents").select("text", "lang"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the highest inner products for every fiftieth one."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    found = vector_search.best_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def aligned_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, and how usual those links are.
+
+    ``tokenizers`` is the folder of the tokenizers' files; by default, the one that TOKENIZER_DIR names.
+    """
+    docs, folder = _table(spark, root, "documents").select("doc_id", "text"), tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(
+        docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = token_alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
