@@ -36,6 +36,15 @@ def observation_revision_merge(spark: SparkSession, root: str) -> DataFrame:
     return current_store.read_current(spark, location)
 
 
+def publish_current_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Store the current value of every series, entity and year as ``current_observations``, and read it back by name.
+
+    The table holds the current rows of the feed and nothing else; running again replaces it whole.
+    """
+    publish(common.current_observations(spark, root), "current_observations", "table")
+    return spark.table("current_observations")
+
+
 def observation_ambiguous_keys(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into the current-value store and return the keys it reports as ambiguous.
 

@@ -1,11 +1,9 @@
 """Stored table of current observation values, updated by merging batches.
 
-Spark's Parquet tables have no ``MERGE``, so each merge writes a new version of the table to a
-folder of its own: the stored rows and the batch resolved together (see
-:mod:`factorpanel.operators.revisions`).  Versions combine per key before the shuffle.  Readers take
-the newest complete version.  Spark marks a folder as complete only when all its files are in place,
-so a merge that is stopped part way changes nothing, and a result that was read before a merge stays
-valid after it.
+Spark's Parquet tables have no ``MERGE``, so the table is a log (see :mod:`factorpanel.sources.run_log`):
+each merge resolves its batch to one row a key and writes only that, and readers resolve the runs together
+(see :mod:`factorpanel.operators.revisions`).  A merge that is stopped part way changes nothing, and a
+result that was read before a merge stays valid for the next few.
 
 Ambiguous keys are stored as markers (``ambiguous = true``) so that a later batch with an older
 stamp cannot resurrect them, and they are reported by :func:`read_ambiguous`.
@@ -16,34 +14,40 @@ restarted stream) is harmless.  A store takes one merge at a time.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from factorpanel.operators.revisions import CURRENT_COLUMNS, KEY, PAYLOAD, VERSION, resolve_versions
-from factorpanel.session import hadoop_path
+from factorpanel.sources import run_log
 from factorpanel.sources.schemas import OBSERVATIONS
 
 STATE_SCHEMA = StructType([OBSERVATIONS[c] for c in CURRENT_COLUMNS] + [StructField("ambiguous", BooleanType(), True)])
 
 
-def complete_versions(spark: SparkSession, location: str) -> list[str]:
-    """Folder names of the store's complete versions, oldest first."""
-    files, folder = hadoop_path(spark, location)
-    if not files.exists(folder):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
-    return sorted(n for n in names if n.startswith("version-") and files.exists(hadoop_path(spark, f"{location}/{n}/_SUCCESS")[1]))
+def candidate_rows(batch: DataFrame) -> DataFrame:
+    """A batch's rows as candidates for the state; rows with a NULL year or stamp are left out."""
+    rows = batch.where(F.col("year").isNotNull() & F.col(VERSION).isNotNull())
+    return rows.select(*CURRENT_COLUMNS, F.lit(False).alias("ambiguous"))
+
 
+def resolved_state(rows: DataFrame) -> DataFrame:
+    """One row a key from stored states and candidate rows."""
+    return resolve_versions(rows).select(*STATE_SCHEMA.fieldNames())
 
-def read_state(spark: SparkSession, location: str) -> DataFrame:
-    """The stored state: current rows and ambiguity markers; no rows before the first merge."""
-    versions = complete_versions(spark, location)
-    if not versions:
+
+def _read_runs(spark: SparkSession, runs: list[run_log.Run], codes: list[str] | None = None) -> DataFrame:
+    if not runs:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{location}/{versions[-1]}")
+    rows = spark.read.schema(STATE_SCHEMA).parquet(*(run.path for run in runs))
+    if codes is not None:
+        rows = rows.where(F.col("series_code").isin(codes))
+    return resolved_state(rows) if len(runs) > 1 else rows
+
+
+def read_state(spark: SparkSession, location: str, codes: list[str] | None = None) -> DataFrame:
+    """The stored state: current rows and ambiguity markers, of the series ``codes`` or all; none before the first merge."""
+    return _read_runs(spark, run_log.live_runs(spark, location), codes)
 
 
 def read_current(spark: SparkSession, location: str) -> DataFrame:
@@ -56,20 +60,19 @@ def read_ambiguous(spark: SparkSession, location: str) -> DataFrame:
     return read_state(spark, location).where(F.col("ambiguous")).select(*KEY, VERSION)
 
 
+def _sorted(state: DataFrame) -> DataFrame:
+    # In order of the code, a reader of some series can skip the rest.
+    return state.sortWithinPartitions(*KEY)
+
+
 def merge_observations(batch: DataFrame, location: str) -> str:
-    """Upsert a batch of observation rows into the store at ``location``; returns the new version's folder.
+    """Upsert a batch of observation rows into the store at ``location``; returns the folder of the new rows.
 
     Rows with a NULL year are left out.  The latest ``revised_at`` wins per key,
     exact repeats count once, and different rows tied at the latest stamp make the
-    key ambiguous.  Earlier versions stay for those who read them.
+    key ambiguous.
     """
     spark = batch.sparkSession
-    rows = batch.where(F.col("year").isNotNull() & F.col(VERSION).isNotNull())
-    rows = rows.select(*KEY, *PAYLOAD, VERSION, F.lit(False).alias("ambiguous"))
-    versions = complete_versions(spark, location)
-    if versions:
-        rows = read_state(spark, location).select(*rows.columns).unionByName(rows)
-    number = int(versions[-1].split("-")[1]) + 1 if versions else 0
-    path = f"{location}/version-{number:010d}-{uuid.uuid4().hex}"
-    resolve_versions(rows).select(*STATE_SCHEMA.fieldNames()).write.parquet(path)
-    return path
+    return run_log.append(
+        _sorted(resolved_state(candidate_rows(batch))), location, lambda runs: _sorted(_read_runs(spark, runs))
+    )

@@ -2,12 +2,14 @@
 
 Inputs are Parquet, one table per ``<root>/<name>.parquet`` (a file or a folder of
 files).  Results are published as temporary views or as stored tables in the
-session's catalog, written under the warehouse location so that a rerun, even one
-after a stop part way, replaces the table with the same content.
+session's catalog, each version in a folder of its own, so that a rerun, even one
+after a stop part way, replaces the table and spoils no earlier result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorpanel.session import stored_location
@@ -43,9 +45,11 @@ def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
     """Expose ``df`` as a temporary view or a stored table and return what readers see.
 
     ``kind="view"`` registers a temporary view (computed when read).  ``kind="table"``
-    writes Parquet under the warehouse at ``<database>.db/<table>``, replacing any
-    earlier content, registers the location in the catalog (creating the database
-    when needed) and returns the stored table.
+    writes Parquet to a new folder under ``<database>.db/<table>`` in the warehouse, and then
+    lets the name in the catalog point to it (creating the database when needed).  Readers of
+    the name see the earlier content or the new one, never a part.  What is returned reads the
+    new folder itself, so it stays valid when the name is published again, for example by the
+    same job over other inputs; earlier folders therefore stay until you remove them.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -56,9 +60,14 @@ def publish(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
     database, table = _split_name(name)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    location = stored_location(spark, f"{database or 'default'}.db", table)
+    location = f"{stored_location(spark, f'{database or "default"}.db', table)}/version-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    stored = spark.read.schema(df.schema).parquet(location)
     qualified = f"`{database}`.`{table}`" if database else f"`{table}`"
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(
-        f"{database}.{table}" if database else table
-    )
-    return spark.table(qualified)
+    if spark.catalog.tableExists(qualified) and spark.table(qualified).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{table}" if database else table, location, "parquet", stored.schema)
+    return stored

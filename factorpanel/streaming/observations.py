@@ -22,9 +22,6 @@ from factorpanel.session import hadoop_path
 from factorpanel.sources.current_store import merge_observations
 from factorpanel.sources.schemas import OBSERVATIONS
 
-#: Of the store's versions that a query wrote itself, it keeps so many; readers of older ones must be done.
-KEPT_VERSIONS = 5
-
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, through the Hadoop file system of the session."""
@@ -55,13 +52,8 @@ def start_observation_merge(
         parent, _, name = feed_path.rstrip("/").rpartition("/")
         stream = reader.option("pathGlobFilter", name).parquet(parent)
 
-    written = []
-
     def apply_batch(batch, _batch_id):
-        written.append(merge_observations(batch, store_location))
-        if len(written) > KEPT_VERSIONS:
-            files, oldest = hadoop_path(spark, written.pop(0))
-            files.delete(oldest, True)
+        merge_observations(batch, store_location)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
