@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorpanel.jobs import common
+from factorpanel.operators import conform
 from factorpanel.session import checkpoint_dir, source_tag, stored_location, stream_checkpoint_location
 from factorpanel.sources import current_store
 from factorpanel.sources import ingest as ingest_sources
@@ -45,6 +46,16 @@ def publish_current_observations(spark: SparkSession, root: str) -> DataFrame:
     return spark.table("current_observations")
 
 
+def conformed_feed_run(spark: SparkSession, root: str, database: str = "conformed") -> DataFrame:
+    """Store the feed's current values under repaired codes, and what can't be used with a reason.
+
+    Writes ``<database>.observations`` and ``<database>.quarantine``, and returns the first.
+    """
+    feed = common.table(spark, root, "observations")
+    publish(conform.quarantined_observations(feed), f"{database}.quarantine", "table")
+    return publish(conform.conform_observations(feed), f"{database}.observations", "table")
+
+
 def observation_ambiguous_keys(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into the current-value store and return the keys it reports as ambiguous.
 

@@ -6,14 +6,18 @@ a DataFrame.  Jobs that store results write them under the session's warehouse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorpanel.jobs import common
 from factorpanel.operators import align, quality
+from factorpanel.operators.revisions import vintage_versions
 from factorpanel.plans import panel as order_panel
 from factorpanel.plans import production as model
-from factorpanel.plans import reports
-from factorpanel.session import checkpoint_dir
+from factorpanel.plans import refresh, reports
+from factorpanel.session import checkpoint_dir, stored_location
 from factorpanel.sources.tables import publish
 
 ENTITY = ("entity_id",)
@@ -84,6 +88,11 @@ def scenario_estimates(spark: SparkSession, root: str) -> DataFrame:
     return model.scenario_estimates(*_scenario_inputs(spark, root), ENTITY)
 
 
+def _scenario_norms(spark: SparkSession, root: str) -> DataFrame:
+    inputs = model.assemble_inputs(*_scenario_inputs(spark, root), ENTITY)
+    return model.normalize_inputs(inputs, F.col("base_year"), SCENARIO_ENTITY).drop("base_year")
+
+
 def _scenario_series(spark: SparkSession, root: str, only=None) -> DataFrame:
     return model.scenario_series(*_scenario_inputs(spark, root, only), ENTITY)
 
@@ -100,6 +109,54 @@ def model_series_run(spark: SparkSession, root: str, database: str = "model") ->
     return series.select("scenario", *SERIES_COLUMNS)
 
 
+def model_refresh_run(spark: SparkSession, root: str, since: str = "2026-01-01") -> DataFrame:
+    """Build the model on rows published before ``since``, refresh it with the later ones, and report the moved fits.
+
+    The refreshed tables can be read as ``refreshed_estimates`` and ``refreshed_series``.  To keep one model
+    over many batches, call :func:`factorpanel.plans.refresh.refresh_model` with a lasting location.
+    """
+    feed = common.table(spark, root, "observations")
+    location = stored_location(spark, "model_refresh", uuid.uuid4().hex)
+    later = F.col("revised_at") >= F.lit(since).cast("timestamp_ntz")
+    refresh.refresh_model(feed.where(~later), location, common.HIST_LEVELS, common.BASE_YEAR)
+    report = refresh.refresh_model(feed.where(later), location, common.HIST_LEVELS, common.BASE_YEAR)
+    for part in ("estimates", "series"):
+        publish(refresh.read_model(spark, location, part), f"refreshed_{part}")
+    return report
+
+
+#: Years at whose start the data are looked at again.
+VINTAGES = tuple(range(1920, 2021, 10))
+
+
+def vintage_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's fit on the data as published at the start of each decade from 1920 to 2020."""
+    feed = common.table(spark, root, "observations").where(F.col("series_code").isin(model.long_codes(common.HIST_LEVELS)))
+    keys = ("vintage", *ENTITY)
+    inputs = model.assemble_inputs(common.HIST_LEVELS, vintage_versions(feed, VINTAGES), {}, keys)
+    return model.production_estimates(model.normalize_inputs(inputs, common.BASE_YEAR, keys), keys)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's product as the fit of at least ten earlier years predicts it."""
+    return model.forecast_backtest(normalize_inputs(spark, root), least=10, keys=ENTITY)
+
+
+def unrestricted_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Capital and labor exponents fitted freely per entity, and their sum."""
+    return model.unrestricted_estimates(normalize_inputs(spark, root), ENTITY)
+
+
+def panel_common_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """One capital exponent for all entities of each scenario, which keep scales of their own."""
+    return model.common_estimates(_scenario_norms(spark, root), ENTITY)
+
+
+def growth_accounting_run(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of product split into the parts of capital, of labor and of neither; stored as ``model.growth``."""
+    return publish(model.growth_accounting(_scenario_norms(spark, root), SCENARIO_ENTITY), "model.growth", "table")
+
+
 def supplier_nation_production_series(spark: SparkSession, root: str) -> DataFrame:
     """Nation-by-year factor panel from order lines, fitted per supplier nation with base year 1995."""
     panel = order_panel.supplier_nation_panel(common.table(spark, root, "lineitem"), common.table(spark, root, "supplier"))

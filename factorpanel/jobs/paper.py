@@ -86,6 +86,11 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def phase_deviation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How far product and wages stray in each phase of the business cycle."""
+    return paper.phase_deviations(reproduction_mart(spark, root))
+
+
 def reproduction_mart(spark: SparkSession, root: str) -> DataFrame:
     """All comparison measures per entity on the trend table's timeline."""
     t = _tables(spark, root)

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ("series_code", "entity_id", "year")
@@ -94,3 +94,22 @@ def ambiguous_versions(observations: DataFrame) -> DataFrame:
     """Keys whose latest ``revised_at`` is shared by different rows, with that stamp."""
     rows = observations.where(F.col("year").isNotNull()).select(*KEY, *PAYLOAD, VERSION)
     return resolve_versions(rows).where(F.col("ambiguous")).select(*KEY, VERSION)
+
+
+def vintage_versions(observations: DataFrame, vintages: Sequence[int]) -> DataFrame:
+    """Current observations as they stood at the start of each year in ``vintages``, in one scan.
+
+    A vintage knows the rows published before it.  Each row is put to the first vintage that knows it and
+    resolved there.  All rows that a later vintage adds are later versions, so a key's outcome, a value or
+    an ambiguity, lasts until the next vintage that has rows of that key.  Columns: vintage and those of
+    :func:`latest_versions`.
+    """
+    years = F.array(*(F.lit(v) for v in sorted(set(vintages))))
+    published = F.year(F.col(VERSION).cast("date"))
+    first = F.array_min(F.filter(years, lambda v: v > published)).alias("_from")
+    rows = observations.where(F.col("year").isNotNull() & F.col(VERSION).isNotNull()).select(*KEY, *PAYLOAD, VERSION, first)
+    resolved = resolve_versions(rows.where(F.col("_from").isNotNull()), (*KEY, "_from"))
+    until = F.lead("_from").over(Window.partitionBy(*KEY).orderBy("_from"))
+    lasting = resolved.withColumn("_until", until).where(~F.col("ambiguous"))
+    known = F.filter(years, lambda v: (v >= F.col("_from")) & (F.col("_until").isNull() | (v < F.col("_until"))))
+    return lasting.select(F.explode(known).alias("vintage"), *CURRENT_COLUMNS)

@@ -287,3 +287,22 @@ def reproduction_mart(
         period=period,
     )
     return out.select(*on, *MART_COLUMNS)
+
+
+#: Means of a phase, by the column of the mart that they are taken over.
+PHASE_MEANS = {
+    "product_pct_deviation": "mean_product_pct_deviation",
+    "recorded_product_deviation_from_trend": "mean_recorded_trend_deviation",
+    "calculated_product_deviation_from_trend": "mean_calculated_trend_deviation",
+    "real_wages_deviation_from_productivity_pct": "mean_wages_deviation_pct",
+}
+
+
+def phase_deviations(mart: DataFrame) -> DataFrame:
+    """Rows and mean deviations of each business phase: the note in lower case, without white space around it.
+
+    Rows without a note, or with a blank one, form the phase NULL.
+    """
+    phase = F.lower(F.regexp_replace("business_annals_note", r"(?U)^\s+|\s+$", ""))
+    phases = mart.groupBy(F.when(phase != "", phase).alias("phase"))
+    return phases.agg(F.count(F.lit(1)).alias("n_rows"), *(F.avg(c).alias(name) for c, name in PHASE_MEANS.items()))

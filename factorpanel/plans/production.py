@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.functions.numeric import log_value, production_output, ratio, relative_error
 from factorpanel.operators.align import columns_as_rows, find_columns
-from factorpanel.operators.series import entity_window, index_to_base, moving_average
+from factorpanel.operators.series import entity_window, index_to_base, moving_average, ordered_window
 from factorpanel.sources.schemas import SCENARIOS
 
 FACTORS = ("capital", "labor", "product")
@@ -220,6 +220,121 @@ def production_estimates(df: DataFrame, keys: Sequence[str] = ("entity_id",)) ->
     )
 
 
+def forecast_backtest(df: DataFrame, least: int = 10, keys: Sequence[str] = ("entity_id",), period: str = "year") -> DataFrame:
+    """Each period's product as predicted by the fit of the entity's earlier periods.
+
+    Rows with fewer than ``least`` earlier pairs are left out; ``n_obs`` counts those used.
+    ``product_predicted`` is NULL unless capital and labor are positive, and ``forecast_error`` =
+    product_predicted / product_norm - 1.  A constant regressor gives NULL ``alpha`` and what follows from it.
+    """
+    earlier = ordered_window(keys, period).rowsBetween(Window.unboundedPreceding, -1)
+    x, y = _log_pairs()
+    alpha, scale = _fit(lambda aggregate: aggregate.over(earlier))
+    fitted = df.withColumns({"n_obs": F.regr_count(y, x).over(earlier), "alpha": alpha, "_scale": scale}).where(F.col("n_obs") >= least)
+    predicted = production_output("capital_norm", "labor_norm", F.col("_scale"), F.col("alpha"), F.lit(1.0) - F.col("alpha"))
+    fitted = fitted.withColumn("product_predicted", F.when((F.col("capital_norm") > 0) & (F.col("labor_norm") > 0), predicted))
+    return fitted.select(
+        *keys, period, "n_obs", "alpha", "product_predicted", relative_error("product_predicted", "product_norm").alias("forecast_error")
+    )
+
+
+#: The two logs of a free fit may share no more than all but this part of their variation.
+COLLINEAR_WITHIN = 1e-6
+
+
+def unrestricted_estimates(df: DataFrame, keys: Sequence[str] = ("entity_id",)) -> DataFrame:
+    """Per entity: the capital and labor exponents of a fit that doesn't assume constant returns to scale.
+
+    ln(product) is regressed on ln(capital) and ln(labor), over the rows where all three are positive, from
+    the sums of one aggregation.  ``returns_to_scale`` is the sum of the exponents.  All results but ``n_obs``
+    are NULL with fewer than three rows, if capital or labor is constant, or if the two nearly determine each
+    other; ``r_squared`` is NULL if product is constant.
+    """
+    capital, labor, product = (F.col(f"{f}_norm") for f in FACTORS)
+    used = (capital > 0) & (labor > 0) & (product > 0)
+    k, l_, y = (F.when(used, F.ln(c)) for c in (capital, labor, product))
+
+    def varies(c: Column) -> Column:
+        return F.max(c) - F.min(c) > CONSTANT_WITHIN
+
+    sums = df.groupBy(*keys).agg(
+        F.count(k).alias("n_obs"),
+        (varies(k) & varies(l_) & (F.count(k) >= 3)).alias("varied"),
+        varies(y).alias("y_varied"),
+        *(F.avg(c).alias(f"m{i}") for i, c in zip("kly", (k, l_, y), strict=True)),
+        *(F.covar_pop(a, b).alias(name) for name, a, b in (("kk", k, k), ("ll", l_, l_), ("yy", y, y), ("kl", k, l_), ("ky", k, y), ("ly", l_, y))),
+    )
+    rest = F.expr("kk * ll - kl * kl")
+    defined = F.col("varied") & (rest >= COLLINEAR_WITHIN * F.col("kk") * F.col("ll"))
+    sums = sums.withColumns(
+        {
+            "capital_exponent": F.when(defined, F.expr("ky * ll - ly * kl") / rest),
+            "labor_exponent": F.when(defined, F.expr("ly * kk - ky * kl") / rest),
+        }
+    )
+    return sums.select(
+        *keys,
+        "capital_exponent",
+        "labor_exponent",
+        F.expr("capital_exponent + labor_exponent").alias("returns_to_scale"),
+        F.expr("exp(my - capital_exponent * mk - labor_exponent * ml)").alias("scale"),
+        F.when(F.col("y_varied"), F.expr("(capital_exponent * ky + labor_exponent * ly)") / F.col("yy")).alias("r_squared"),
+        "n_obs",
+    )
+
+
+def common_estimates(df: DataFrame, keys: Sequence[str] = ("entity_id",), group: str = "scenario") -> DataFrame:
+    """Per ``group``: one capital exponent for all its entities, each of which keeps a scale of its own.
+
+    The pairs are those of :func:`production_estimates`, of entities with at least two.  Deviations from an
+    entity's means carry no scale, so the sums of each entity, added up, give the fit.  ``r_squared`` is the
+    share of product's variation within entities that it explains.  Both are NULL if the regressor is
+    constant within every entity.
+    """
+    x, y = _log_pairs()
+    used = F.when(y.isNotNull(), x)
+    entities = df.groupBy(group, *keys).agg(
+        F.regr_count(y, x).alias("n"),
+        F.regr_sxx(y, x).alias("xx"),
+        F.regr_sxy(y, x).alias("xy"),
+        F.regr_syy(y, x).alias("yy"),
+        (F.max(used) - F.min(used) > CONSTANT_WITHIN).alias("varies"),
+    )
+    sums = entities.where("n >= 2").groupBy(group).agg(
+        *(F.sum(c).alias(c) for c in ("xx", "xy", "yy")), F.max("varies").alias("varies"), F.count("*").alias("n_entities"), F.sum("n").alias("n_obs")
+    )
+    alpha = F.when(F.col("varies"), F.expr("xy / xx"))
+    explained = F.when(F.col("varies") & (F.col("yy") > 0), F.expr("xy * xy") / F.expr("xx * yy"))
+    return sums.select(group, alpha.alias("alpha"), explained.alias("r_squared"), "n_entities", "n_obs")
+
+
+def growth_accounting(df: DataFrame, keys: Sequence[str] = ("scenario", "entity_id"), period: str = "year") -> DataFrame:
+    """Growth of product since the entity's preceding row, split into the parts due to capital, to labor and to neither.
+
+    Growth is the difference of logs, NULL unless both values are positive, and isn't divided by the periods
+    between the rows.  Capital counts with the entity's fitted ``alpha``, labor with 1 - alpha, and the
+    residual is what they leave.  Each entity's earliest row has no growth and is left out.
+    """
+    series = ordered_window(keys, period)
+
+    def growth(factor: str) -> Column:
+        value = F.col(f"{factor}_norm")
+        return log_value(value) - log_value(F.lag(value).over(series))
+
+    fitted = fitted_parameters(df, keys).withColumns(
+        {"previous_year": F.lag(period).over(series), "_row": F.row_number().over(series), **{f"_{f}": growth(f) for f in FACTORS}}
+    )
+    parts = fitted.where("_row > 1").select(
+        *keys,
+        period,
+        "previous_year",
+        F.col("_product").alias("product_growth"),
+        F.expr("alpha * _capital").alias("capital_contribution"),
+        F.expr("(1 - alpha) * _labor").alias("labor_contribution"),
+    )
+    return parts.withColumn("residual", F.expr("product_growth - capital_contribution - labor_contribution"))
+
+
 def production_series(df: DataFrame, keys: Sequence[str] = ("entity_id",), period: str = "year") -> DataFrame:
     """The model series: :func:`productivity_metrics` plus the fitted model's product.
 
