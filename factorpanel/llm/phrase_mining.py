@@ -6,8 +6,8 @@ one is counted too, from the next shard on and for one full cycle.  Different le
 in the same scan, and phrases that can't be frequent are not counted at all.  The scans end when
 every phrase has completed its cycle.
 
-Counts are kept in a table of hashed counters of fixed size, and the tasks get a bitmap of those that
-have reached the threshold.  A phrase is due in a scan if both its parts are marked now, but weren't
+Counts are kept in hashed counters, a fixed number of one byte each, and the tasks get a bitmap of those
+that have reached the threshold.  A phrase is due in a scan if both its parts are marked now, but weren't
 a cycle ago.  Phrases that share a counter can only seem too frequent, so none is missed; a last scan
 counts the marked phrases by their words.
 """
@@ -32,7 +32,7 @@ from factorpanel.session import checkpoint_dir
 SHARDS = 3
 #: Number of counters; one half is for the longest phrases. With fewer, more phrases are counted without need.
 COUNTERS = 1 << 26
-#: Counters in a row of the stored table.
+#: Counters that are added up together.
 PART = 1 << 15
 #: Bytes of text in which a task counts phrases before it passes them on.
 COUNTED_BYTES = 4 << 20
@@ -43,9 +43,9 @@ _BREAK = ~byte_class(_BREAKS)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _STEP = np.uint64(0xD1342543DE82EF95)
-_FULL = np.iinfo(np.uint16).max
+_FULL = np.iinfo(np.uint8).max
 
-_COUNTERS = "part int, places binary, times binary"
+_COUNTED = "part int, places binary, times binary"
 _PHRASES = "lang string, phrase string, length int, times bigint"
 
 
@@ -120,13 +120,13 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
     spark = docs.sparkSession
     none, short = np.zeros(COUNTERS // 8, np.uint8), slice(COUNTERS // 16)
     # What was marked before each scan; before the first cycle, nothing had been counted.
-    marked, counters = [none], None
+    marked, counters = [none], np.zeros((COUNTERS // PART, PART), np.uint8)
     while len(marked) <= SHARDS or not np.array_equal(marked[-1][short], marked[-1 - SHARDS][short]):
         scan = len(marked) - 1
         bitmaps = spark.sparkContext.broadcast((marked[scan], marked[scan - SHARDS] if scan >= SHARDS else None))
-        found = docs.where(F.col("shard") == scan % SHARDS).mapInArrow(_due_counter(bitmaps, max_words), _COUNTERS)
-        counters = saved(_added(found if counters is None else found.unionByName(counters)))
-        marked.append(_bitmap(counters, least))
+        found = docs.where(F.col("shard") == scan % SHARDS).mapInArrow(_due_counter(bitmaps, max_words), _COUNTED)
+        _add(counters, found)
+        marked.append(np.packbits(counters >= min(least, _FULL), bitorder="little"))
     bitmaps = spark.sparkContext.broadcast(marked[-1])
     exact = docs.mapInArrow(_exact_counter(bitmaps, max_words), _PHRASES)
     return saved(exact.groupBy("lang", "phrase", "length").agg(F.sum("times").alias("a")))
@@ -141,10 +141,10 @@ def _dealt(docs: DataFrame) -> DataFrame:
 
 
 def _part_rows(places: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    """Counters, in ascending order of place, as rows of the stored table."""
+    """Counters, in ascending order of place, with one row for each part."""
     first = np.flatnonzero(np.diff(places // PART, prepend=-1))
     edges = np.append(first, len(places)).tolist()
-    within, times = (places % PART).astype(np.uint16), np.minimum(times, _FULL).astype(np.uint16)
+    within, times = (places % PART).astype(np.uint16), np.minimum(times, _FULL).astype(np.uint8)
     columns = [[x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)] for x in (within, times)]
     return pa.RecordBatch.from_arrays(
         [pa.array((places[first] // PART).astype(np.int32)), *(pa.array(x, pa.binary()) for x in columns)],
@@ -152,39 +152,22 @@ def _part_rows(places: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _added(rows: DataFrame) -> DataFrame:
-    """One row for each part of the counters, with the sums of all its rows."""
+def _add(counters: np.ndarray, rows: DataFrame) -> None:
+    """Add what a scan has counted to ``counters``, one row of which belongs to each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, places, times in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                sums = parts.setdefault(part, np.zeros(PART, np.uint16))
-                places, times = np.frombuffer(places, np.uint16), np.frombuffer(times, np.uint16)
-                sums[places] = np.minimum(sums[places].astype(np.int64) + times, _FULL)
-        for part, sums in parts.items():
-            places = np.flatnonzero(sums)
-            yield _part_rows(part * PART + places, sums[places])
-
-    return rows.repartition("part").mapInArrow(run, _COUNTERS)
-
-
-def _bitmap(counters: DataFrame, least: int) -> np.ndarray:
-    """A bit for each counter: whether it has reached ``least``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = []
-            for places, times in zip(batch["places"].to_pylist(), batch["times"].to_pylist(), strict=True):
-                reached = np.zeros(PART, bool)
-                reached[np.frombuffer(places, np.uint16)] = np.frombuffer(times, np.uint16) >= min(least, _FULL)
-                bits.append(np.packbits(reached, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_arrays([batch["part"], pa.array(bits, pa.binary())], names=["part", "bits"])
-
-    out = np.zeros((COUNTERS // PART, PART // 8), np.uint8)
-    for part, bits in counters.mapInArrow(run, "part int, bits binary").collect():
-        out[part] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
+                sums = parts.setdefault(part, np.zeros(PART, np.uint8))
+                places = np.frombuffer(places, np.uint16)
+                sums[places] = np.minimum(sums[places].astype(np.int64) + np.frombuffer(times, np.uint8), _FULL)
+        sums = [x.tobytes() for x in parts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(sums, pa.binary())], names=["part", "sums"])
+
+    # The result has a fixed size, that of the counters.
+    for part, sums in rows.repartition("part").mapInArrow(run, "part int, sums binary").collect():
+        counters[part] = np.minimum(counters[part].astype(np.int64) + np.frombuffer(sums, np.uint8), _FULL)
 
 
 def _has(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
