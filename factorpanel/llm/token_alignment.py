@@ -106,6 +106,14 @@ class _Side:
         self.sizes = np.array([len(x) for x in pieces], np.int64)
         self.written = [f"{i}{sign}" for sign in (",", last, "") for i in range(len(pieces))]
 
+    def joined(self, encoded: list[list[int]]) -> Iterator[bytes]:
+        """The bytes of each text's tokens, one after the other."""
+        ids = np.concatenate([np.asarray(x, np.int64) for x in [*encoded, []]])
+        data = self.pieces.take(pa.array(ids)).buffers()[2]
+        data = data.to_pybytes() if data else b""
+        ends = np.concatenate(([0], np.cumsum(self.sizes[ids])))[np.cumsum([0, *map(len, encoded)])].tolist()
+        return (data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
+
 
 class TokenAligner:
     """Encodes texts with both tokenizers and aligns the tokens."""
@@ -133,8 +141,9 @@ class TokenAligner:
         strings = [x.decode("utf-8", "replace") for x in texts]
         encoded_a = [x.ids for x in self.a.encode_batch_fast([f" {x}" for x in strings], add_special_tokens=False)]
         encoded_b = self.b.encode(strings, num_threads=1)
-        for i, text in enumerate(texts):
-            if not text or not self._same_bytes(text, encoded_a[i], encoded_b[i]):
+        joined = zip(self.side_a.joined(encoded_a), self.side_b.joined(encoded_b), strict=True)
+        for i, (text, both) in enumerate(zip(texts, joined, strict=True)):
+            if not text or any(x != b" " + text for x in both):
                 encoded_a[i], encoded_b[i] = [], []
         a, b = _tokens(encoded_a, self.side_a), _tokens(encoded_b, self.side_b)
         n, ends = len(texts), np.intersect1d(a["end"], b["end"], assume_unique=True)
@@ -148,12 +157,6 @@ class TokenAligner:
             self._links(a["text"][linked_a], a["id"][linked_a], b["id"][linked_b], n),
         ]
 
-    def _same_bytes(self, text: bytes, a: list[int], b: list[int]) -> bool:
-        return all(
-            side.sizes[ids].sum() == len(text) + 1 and b"".join(side.pieces.take(pa.array(ids)).to_pylist()) == b" " + text
-            for side, ids in ((self.side_a, a), (self.side_b, b))
-        )
-
     def _groups(self, a: dict, b: dict, ends: np.ndarray, n: int) -> pa.Array:
         """The ids of each text written out group by group."""
         codes, places = [], []
