@@ -31,7 +31,7 @@ from factorpanel.session import checkpoint_dir
 #: Parts of the corpus that are scanned in turn.
 SHARDS = 3
 #: Number of counters; one half is for the longest phrases. With fewer, more phrases are counted without need.
-COUNTERS = 1 << 26
+COUNTERS = 1 << 25
 #: Counters that are added up together.
 PART = 1 << 15
 #: Bytes of text in which a task counts phrases before it passes them on.
@@ -162,12 +162,16 @@ def _add(counters: np.ndarray, rows: DataFrame) -> None:
                 sums = parts.setdefault(part, np.zeros(PART, np.uint8))
                 places = np.frombuffer(places, np.uint16)
                 sums[places] = np.minimum(sums[places].astype(np.int64) + np.frombuffer(times, np.uint8), _FULL)
-        sums = [x.tobytes() for x in parts.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(sums, pa.binary())], names=["part", "sums"])
-
-    # The result has a fixed size, that of the counters.
-    for part, sums in rows.repartition("part").mapInArrow(run, "part int, sums binary").collect():
-        counters[part] = np.minimum(counters[part].astype(np.int64) + np.frombuffer(sums, np.uint8), _FULL)
+        for part, sums in parts.items():
+            used = np.flatnonzero(sums)
+            # A part that is mostly used is passed on whole, which takes less room than the places.
+            places, times = (used.astype(np.uint16), sums[used]) if 3 * len(used) < PART else (used[:0], sums)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [places.tobytes()], "times": [times.tobytes()]})
+
+    # The result is never larger than the counters.
+    for part, places, times in rows.repartition("part").mapInArrow(run, _COUNTED).collect():
+        where = np.frombuffer(places, np.uint16) if places else slice(None)
+        counters[part, where] = np.minimum(counters[part, where].astype(np.int64) + np.frombuffer(times, np.uint8), _FULL)
 
 
 def _has(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
