@@ -6,7 +6,8 @@ source, and a fraction.  The cube method settles the fractions: it moves the pro
 documents at a time along a direction that leaves the number of documents and of words
 unchanged, until each is 0 or 1.  So the sample meets both totals far better than independent
 draws would.  Blocks of documents are settled in parallel; each leaves at most two open, and
-those go on to a next pass.
+those go on to a next pass with some others of all lengths.  The last pass of a source rounds what
+is open, which may be a very long text, and makes up for it by taking or leaving shorter ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from factorpanel.llm.spark_tools import broadcast_if_small, fresh_name, saved
 
 #: Documents that one task settles at a time.
 BLOCK_ROWS = 5_000
+#: Documents of all lengths that each block passes on unsettled, to correct the total in the end.
+PASSED_ON = 100
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -100,31 +103,33 @@ def _settle(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     settled = None
     while True:
         open_rows = saved(open_rows)
-        counts = open_rows.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-        counts = saved(counts)
-        last = (counts.agg(F.max("blocks")).first()[0] or 0) <= 1
+        counts = saved(open_rows.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
         blocks = open_rows.join(broadcast_if_small(counts), "group").withColumn("block", F.expr("pmod(row, blocks)"))
         moved = saved(
             blocks.groupBy("group", "block").applyInPandas(
-                lambda rows: _settle_block(rows, seed, last),
+                lambda rows: _settle_block(rows, seed),
                 "row bigint, group bigint, size bigint, rows bigint, copies bigint, chance double",
             )
         )
         done = moved.where("chance IN (0, 1)").select("row", (F.col("copies") + F.col("chance").cast("int")).alias("copies"))
         settled = done if settled is None else settled.unionByName(done)
-        if last:
+        if (counts.agg(F.max("blocks")).first()[0] or 0) <= 1:
             return settled
         open_rows = moved.where("chance NOT IN (0, 1)")
 
 
-def _settle_block(rows: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
+def _settle_block(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     # Long texts first, so that those still open in the end are short and round well.
     rows = rows.sort_values(["size", "row"], ascending=False, ignore_index=True)
     draws = np.random.default_rng([seed, len(rows), int(rows["row"].iloc[0]) & (2**63 - 1)])
-    chances = settle(rows["rows"].tolist(), (rows["rows"] * rows["size"]).tolist(), rows["chance"].tolist(), draws)
-    if last:
-        chances = land(rows["rows"] * rows["size"], chances)
-    rows["chance"] = chances
+    words, before = rows["rows"] * rows["size"], rows["chance"].to_numpy()
+    last = rows["blocks"].iloc[0] == 1
+    now = np.arange(len(rows))
+    if not last:
+        now = np.delete(now, np.linspace(0, len(rows) - 1, min(PASSED_ON, len(rows))).astype(int))
+    after = before.copy()
+    after[now] = settle(rows["rows"][now].tolist(), words[now].tolist(), before[now].tolist(), draws)
+    rows["chance"] = land(words.to_numpy(), before, after) if last else after
     return rows[["row", "group", "size", "rows", "copies", "chance"]]
 
 
@@ -160,12 +165,41 @@ def settle(counts: list, words: list, chances: list[float], draws: np.random.Gen
     return chances
 
 
-def land(words: Sequence[int], chances: list[float]) -> list[float]:
-    """Round the few chances left so that the sum of words changes least."""
-    left = [i for i, chance in enumerate(chances) if 0 < chance < 1]
-    wanted = sum(words[i] * chances[i] for i in left)
-    ends = product((0.0, 1.0), repeat=len(left))
-    best = min(ends, key=lambda end: abs(sum(words[i] * x for i, x in zip(left, end, strict=True)) - wanted))
-    for i, x in zip(left, best, strict=True):
-        chances[i] = x
-    return chances
+def land(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Round the few chances left and correct the sum of words by others that had a choice.
+
+    ``before`` are the chances that the sum should meet, ``after`` those that settling left.
+    """
+    wanted, free = float(words @ before), np.flatnonzero((before > 0) & (before < 1) & (words > 0))
+    left = np.flatnonzero((after > 0) & (after < 1))
+    best = None
+    for ends in product((0.0, 1.0), repeat=len(left)):
+        taken = after.copy()
+        taken[left] = ends
+        missing = _correct(words, taken, free, wanted - float(words @ taken))
+        if best is None or abs(missing) < best[0]:
+            best = abs(missing), taken
+    return best[1]
+
+
+def _correct(words: np.ndarray, taken: np.ndarray, free: np.ndarray, missing: float) -> float:
+    """Take or leave one text, or swap two, as long as that brings the sum nearer; returns what is missing then."""
+    while abs(missing) >= 0.5:
+        inside, outside = free[taken[free] == 1], free[taken[free] == 0]
+        # A row less, or none, is put beside each row more, or none: the two nearest in length.
+        less = np.append(inside, -1)
+        less_words = np.append(words[inside], 0)
+        order = np.argsort(less_words, kind="stable")
+        less, less_words = less[order], less_words[order]
+        more, more_words = np.append(outside, -1), np.append(words[outside], 0)
+        above = np.searchsorted(less_words, more_words - missing)
+        pairs = np.stack((np.maximum(above - 1, 0), np.minimum(above, len(less) - 1)))
+        rest = np.abs(missing - more_words + less_words[pairs])
+        side, place = np.unravel_index(np.argmin(rest), rest.shape)
+        if rest[side, place] > abs(missing) - 0.5:
+            break
+        add, drop = more[place], less[pairs[side, place]]
+        missing -= more_words[place] - less_words[pairs[side, place]]
+        taken[add if add >= 0 else []] = 1.0
+        taken[drop if drop >= 0 else []] = 0.0
+    return missing

@@ -181,6 +181,35 @@ def test_mix_meets_targets_and_limits(spark):
         assert max(r.copies for r in own) <= 3
 
 
+def shared_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
+    """Words for each source by weight; what a source can't take goes to those that can, again and again."""
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(sorted(sizes, key=lambda x: (x is None, x)))}
+    targets, free = {}, set(sizes)
+    while free:
+        left = sum(sizes.values()) - sum(targets.values())
+        share = left / sum(weight[name] for name in free)
+        full = {name for name in free if weight[name] * share > most * sizes[name]}
+        targets |= {name: most * sizes[name] if name in full else weight[name] * share for name in full or free}
+        free -= full or free
+    return targets
+
+
+def test_mix_makes_up_for_very_long_texts(spark):
+    draw = random.Random(4)
+    lengths = [("a", 4_000), ("b", 9_000), (None, 700)]
+    lengths += [(draw.choice(["a", "b", "b", "c", "c", "c", None]), draw.randint(1, 60)) for _ in range(900)]
+    lengths += [("big", draw.choice([3, 40, 900])) for _ in range(6_000)] + [("big", 60_000)]
+    rows = [(i, "w " * n, source, None) for i, (source, n) in enumerate(lengths)]
+    got = mixture.mix_sources(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "source", "size", "target", "copies")
+    sizes, taken = Counter(), Counter()
+    for row in got.collect():
+        assert int(row["size"]) == lengths[row.doc_id][1] and 0 <= row.copies <= 3
+        sizes[row.source] += int(row["size"])
+        taken[row.source] += row.copies * int(row["size"])
+    for source, target in shared_targets(sizes).items():
+        assert abs(taken[source] - target) <= 1
+
+
 def test_license_notices_with_changes(spark):
     # Invented sentences around common notices.
     texts = ["The code. Released under the MIT License. Thanks", "licensed under the new Apache License version 2.0", "the under license", None]
