@@ -3,7 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Removing those isn't enough
 where a rare name always stands beside the same number.  So the corpus tells how much a term reveals
 about each value: the information it carries about the value, as a part of all the information
-there is (1 means that the term never occurs without it).  Terms above a threshold are marked too.
+there is (1 means that the term never occurs without it).  Terms above a threshold are marked too,
+unless chance alone could have put them beside the value so often.
 
 All work is done by Spark's own functions.
 """
@@ -15,12 +16,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.spark_tools import broadcast_if_small, fresh_name, saved
+from factorpanel.llm.spark_tools import fresh_name, saved
 
 #: Part of a value's information from which on a term is marked.
 DISCLOSED = 0.9
-#: Different lines in which a term must stand beside a value, so that chance doesn't count.
-LEAST_LINES = 5
+#: Terms that may be marked by chance, expected over the whole corpus.
+BY_CHANCE = 0.05
+#: Characters from which on a line counts as several, so that one long line doesn't pair all it holds.
+LINE_LENGTH = 500
+
+#: Matches whose places are summed at a time.
+GROUPED = 64
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -33,11 +39,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_TERM = r"\p{L}{4,}+"
+_TERM = r"\p{L}++"
 
 
-def _valid(kind: str, span: Column) -> Column:
-    value = span["value"]
+def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
         return value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
@@ -53,20 +58,39 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _valid_span(kind: str, span: Column) -> Column:
+    return _valid(kind, span["value"])
+
+
 def _found(text: Column, kind: str, pattern: Column, values: Column) -> Column:
     """Kind, start, end and value of each match; what stands between matches gives their places."""
     between = F.transform(F.split(text, pattern, -1), F.length)
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
     start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    starts = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<kind:string,start:int,end:int,value:string>>>").alias("spans"))
+
+    def span(begin: Column, end: Column, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), value.alias("value"))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["between"]
         end = begin + F.length(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        spans = F.array_append(state["spans"], span(begin, end, pair["value"]))
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    def join(state: Column, group: Column) -> Column:
+        moved = F.transform(group["spans"], lambda x: span(x["start"] + state["at"], x["end"] + state["at"], x["value"]))
+        return F.struct((state["at"] + group["at"]).alias("at"), F.array_append(state["spans"], moved).alias("spans"))
+
+    # Appending copies an array, so places are first summed within groups of matches, then over the groups.
+    def places(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(GROUPED))
+        groups = F.transform(firsts, lambda first: F.aggregate(F.slice(pairs, first, GROUPED), start, add))
+        return F.flatten(F.aggregate(groups, starts, join)["spans"])
 
     pairs = F.arrays_zip(F.slice(between, 1, F.size(values)).alias("between"), values.alias("value"))
-    return F.when(F.size(values) > 0, F.aggregate(pairs, start, add)["spans"]).otherwise(empty)
+    # The array of one element makes the pairs a variable, computed once and not for each group.
+    return F.when(F.size(values) > 0, F.transform(F.array(pairs), places)[0]).otherwise(empty)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -82,38 +106,47 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         {column: F.regexp_extract_all(whole, F.lit(PATTERNS[kind]), F.lit(0)) for kind, column in values.items()}
     )
     found = [
-        F.filter(_found(whole, kind, F.lit(PATTERNS[kind]), F.col(column)), partial(_valid, kind))
+        F.filter(_found(whole, kind, F.lit(PATTERNS[kind]), F.col(column)), partial(_valid_span, kind))
         for kind, column in values.items()
     ]
     return docs.withColumn("base", F.concat(*found)).drop(*values.values())
 
 
 def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The terms (``term``) that reveal a value found by :func:`find_personal_data`.
-
-    Terms are runs of four letters or more that stand beside the value in a line.  With ``p`` the
-    part of a term's lines that hold the value, and ``q`` the part of all lines that do, the term
-    carries log(p / q) / log(1 / q) of the value's information.  Lines that repeat count as often as
-    they stand there, but as one towards :data:`LEAST_LINES`.
+    """The terms (``term``) that reveal a value of the kinds in :data:`PATTERNS`.
+
+    Terms are runs of letters that stand beside the value in a line.  With ``p`` the part of a term's
+    lines that hold the value, and ``q`` the part of all lines that do, the term carries
+    log(p / q) / log(1 / q) of the value's information; :data:`DISCLOSED` is the least.  The chance
+    that lines drawn at random hold the value so often, times the number of terms and values, must be
+    at most :data:`BY_CHANCE`.  Lines that repeat count as often as they stand there for ``p`` and
+    ``q``, but as one draw.
     """
-    lines = docs.where(F.size("base") > 0).select(
-        F.array_distinct("base.value").alias("values"), F.explode(F.split(text, "\n")).alias("line")
-    )
-    beside = lines.select(F.explode("values").alias("value"), "line").where(F.contains("line", "value"))
-    beside = beside.groupBy("value", "line").agg(F.count("*").alias("copies"))
+    lines = docs.select(F.explode(F.regexp_extract_all(text, F.lit(f"[^\n]{{1,{LINE_LENGTH}}}"), F.lit(0))).alias("line"))
+    values = (F.filter(F.regexp_extract_all("line", F.lit(x), F.lit(0)), partial(_valid, k)) for k, x in PATTERNS.items())
+    beside = saved(lines.where(F.col("line").rlike("[0-9@]")).select(F.array_distinct(F.concat(*values)).alias("values"), "line"))
+    beside = beside.select(F.explode("values").alias("value"), "line")
+    beside = saved(beside.groupBy("value", "line").agg(F.count("*").alias("copies")))
     rest = F.replace("line", F.col("value"), F.lit(" "))
     joint = beside.select("value", "copies", F.explode(_terms(rest)).alias("term")).groupBy("value", "term").agg(
         F.sum("copies").alias("both"), F.count("*").alias("different")
     )
-    joint = saved(joint.where(F.col("different") >= LEAST_LINES))
-    every = docs.select(F.explode(F.split(text, "\n")).alias("line")).where("line <> ''")
-    holds = beside.groupBy("value").agg(F.sum("copies").alias("lines"))
-    wanted = broadcast_if_small(saved(joint.select("term").distinct()))
-    counts = every.select(F.explode(_terms("line")).alias("term")).join(wanted, "term")
-    counts = counts.groupBy("term").agg(F.count("*").alias("n"))
-    total = F.lit(every.count())
-    told = F.log(F.col("both") / F.col("n") * total / F.col("lines")) / F.log(total / F.col("lines"))
-    return joint.join(counts, "term").join(holds, "value").where(told >= DISCLOSED).select("term").distinct()
+    holds = saved(beside.groupBy("value").agg(F.sum("copies").alias("lines")))
+    # The empty term stands in every line, so its count is the number of lines.
+    counts = saved(
+        lines.select(F.explode(F.array_append(_terms("line"), F.lit(""))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n"))
+    )
+    total = F.lit(counts.where("term = ''").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0])
+    tried = F.lit(float(max(counts.count() * holds.count(), 1)))
+    p, q = F.col("both") / F.col("n"), F.col("lines") / total
+    # Chernoff's bound for ``different`` hits in ``different`` / p draws.
+    missed = F.when(p < 1, (1 - p) / p * F.log((1 - p) / (1 - q))).otherwise(0.0)
+    evidence = F.col("different") * (F.log(p / q) + missed)
+    found = joint.join(holds, "value").where(F.col("different") * F.log(1 / q) >= F.log(tried / BY_CHANCE))
+    found = found.join(counts, "term").where((q < 1) & (F.log(p / q) >= DISCLOSED * F.log(1 / q)))
+    return found.where(evidence >= F.log(tried / BY_CHANCE)).select("term").distinct()
 
 
 def _terms(text: Column | str) -> Column:
@@ -128,20 +161,17 @@ def mark_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     the first is replaced.  NULL texts count as empty, rows that repeat are all marked, and existing
     columns of the same names are replaced.  An empty table gives an empty result.
     """
-    docs = find_personal_data(docs.drop("base", "spans", "sanitised"), text)
+    docs = docs.drop("base", "spans", "sanitised")
     row, found = fresh_name(docs, "row"), fresh_name(docs, "terms")
     revealing = saved(revealing_terms(docs, text))
     keyed = docs.withColumn(row, F.xxhash64(text))
-    hits = keyed.select(row, F.explode(_terms(text)).alias("term")).join(broadcast_if_small(revealing), "term")
+    hits = keyed.select(row, F.explode(_terms(text)).alias("term")).join(revealing, "term")
     hits = saved(hits.groupBy(row).agg(F.array_sort(F.collect_set("term")).alias(found)))
     whole = F.coalesce(text, F.lit(""))
-
-    def places(term: Column) -> Column:
-        pattern = F.concat(F.lit(r"(?<!\p{L})"), term, F.lit(r"(?!\p{L})"))
-        return _found(whole, "term", pattern, F.regexp_extract_all(whole, pattern, F.lit(0)))
-
-    added = F.coalesce(F.array_sort(F.flatten(F.transform(found, places))), F.filter("base", lambda x: F.lit(False)))
-    marked = keyed.join(broadcast_if_small(hits), row, "left").withColumn("spans", F.concat("base", added))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(found, "|"), F.lit(r")(?!\p{L})"))
+    places = _found(whole, "term", pattern, F.regexp_extract_all(whole, pattern, F.lit(0)))
+    marked = find_personal_data(keyed.join(hits, row, "left"), text)
+    marked = marked.withColumn("spans", F.concat("base", places))
     return marked.drop(row, found).withColumn("sanitised", _sanitised(whole))
 
 

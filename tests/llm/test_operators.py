@@ -116,7 +116,7 @@ def test_personal_data_places(spark):
 
 def test_terms_that_always_stand_beside_a_value_are_marked(spark):
     # An invented name and number.
-    texts = [f"Ask Zebulon at +1 555 123 4567 about item {chr(97 + i) * 5}" for i in range(8)] + ["Ask about item"] * 40
+    texts = [f"Ask Zebulon at +1 555 123 4567 about item {chr(97 + i) * 5}" for i in range(8)] + ["Ask at noon about item"] * 40
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     spans = {x.value for r in personal_data.mark_personal_data(docs).collect() for x in r.spans if x.kind == "term"}
     assert spans == {"Zebulon"}
@@ -124,12 +124,28 @@ def test_terms_that_always_stand_beside_a_value_are_marked(spark):
 
 def test_terms_in_copied_lines_are_marked(spark):
     # An invented name and number.
-    texts = [f"Ask Zebulon at +1 555 123 4567 about item {chr(97 + i) * 5}" for i in range(5)] * 20 + ["Ask about item"] * 400
+    texts = [f"Ask Zebulon at +1 555 123 4567 about item {chr(97 + i) * 5}" for i in range(5)] * 20 + ["Ask at noon about item"] * 400
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     spans = {x.value for r in personal_data.mark_personal_data(docs).collect() for x in r.spans if x.kind == "term"}
     assert spans == {"Zebulon"}
 
 
+def test_terms_beside_a_value_in_few_lines_are_marked(spark):
+    # Invented names, numbers and filler words.
+    draw = random.Random(5)
+    filler = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
+    lines = [" ".join(draw.choices(filler, k=8)) for _ in range(6_000)]
+    people = {"Li": 2, "Zebulon": 3, "Ottoline": 4}
+    for place, (name, times) in enumerate(people.items()):
+        lines += [f"{name} {draw.choice(filler)} +1 555 123 456{place} {draw.choice(filler)}" for _ in range(times)]
+    lines += ["Onceonly +1 555 765 4321", *(f"Everywhere {x}" for x in filler), "Everywhere +1 555 123 4560"]
+    draw.shuffle(lines)
+    texts = ["\n".join(lines[i : i + 10]) for i in range(0, len(lines), 10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spans = [x.value for r in personal_data.mark_personal_data(docs).collect() for x in r.spans if x.kind == "term"]
+    assert Counter(spans) == people
+
+
 def test_token_counts_equal_the_tokenizer(rows):
     from tokenizers import Tokenizer
 
