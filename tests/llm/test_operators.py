@@ -114,6 +114,14 @@ def test_personal_data_places(spark):
     assert found[1].sanitised == "[IP] 256.1.1.1"
 
 
+def test_places_of_many_values_in_one_text(spark):
+    # Invented addresses.
+    text = " é😀\n".join(f"{'x' * (i % 7)}user{i}@host.org" for i in range(200))
+    docs = personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string"))
+    want = [(*x.span(), x.group()) for x in re.finditer(r"[a-z0-9]+@host\.org", text)]
+    assert [(x.start, x.end, x.value) for x in docs.first().base] == want
+
+
 def test_terms_that_always_stand_beside_a_value_are_marked(spark):
     # An invented name and number.
     texts = [f"Ask Zebulon at +1 555 123 4567 about item {chr(97 + i) * 5}" for i in range(8)] + ["Ask at noon about item"] * 40
