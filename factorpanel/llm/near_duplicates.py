@@ -13,11 +13,12 @@ steps:
 * Pairs that remain are confirmed by the exact Jaccard index of their full sets.
 * Links give connected components.
 
-The lists that stay long are those of large groups of near copies.  Their members are first
-compared with a few others, which joins most of a group into one component.  Members that
-aren't connected by then are matched by the rarest values of their full sets, where the places
-of the first common value bound how much two sets can share.  No document, value or pair is
-dropped.  The number of retained values that sketches must share is such that a pair that is
+Large groups of near copies and pages of one template have long lists.  So each document is first
+checked against its most typical partner, which joins most of a group into one component.  The
+others are described by how they differ from the most typical document of their group, and only those
+that differ in the same way are compared.  Members of long lists without a common center are matched
+by the rarest values of their full sets, where the places of the first common value bound how much
+two sets can share.  No document, value or pair is dropped.  The number of retained values that sketches must share is such that a pair that is
 just similar enough is missed about once in ten million times.
 """
 
@@ -52,7 +53,10 @@ PARTNERS = 64
 #: Rows of one list that a task holds at a time.
 HELD_ROWS = 50_000
 
-_NONE = np.int64(1 << 62)
+#: Shingles of all sets of a step up to which those of the centers are broadcast: 32 MB.
+CENTER_SHINGLES = 1 << 22
+
+_NONE = 1 << 62
 
 
 def near_duplicate_groups(
@@ -96,23 +100,108 @@ def near_duplicate_groups(
 
 def _components(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     lists = saved(_lists(sets, percent))
-    found = lists.repartition("key").sortWithinPartitions("key", F.desc("weight"), "id")
+    near = lists.repartition("key").sortWithinPartitions("key", F.desc("weight"), "id")
+    near = near.mapInArrow(
+        lambda batches: _nearest(batches, percent), "a bigint, b bigint, weight bigint, long boolean"
+    )
+    typical = F.struct("weight", "b")
+    near = near.groupBy("a").agg(
+        F.max_by("b", typical).alias("b"), F.max_by("b", F.when(F.col("long"), typical)).alias("center")
+    )
+    near = saved(near)
+    links, components = _check(docs, near.select("a", "b"), None, shingle_words, percent)
+
+    members = saved(_members(near, components))
+    pairs = saved(_pairs_around_centers(docs, members, shingle_words, percent))
+    links, components = _confirm(docs, pairs, links, components, shingle_words, percent)
+
+    rows = lists.join(components, "id", "left").join(members.select("id", "center"), "id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "id"))
+    several = "min(component) < max(component) AND (min(center) < max(center) OR count(center) < count(*))"
+    open_keys = rows.groupBy("key").agg(F.expr(several).alias("open")).where("open").select("key")
+    rows = saved(rows.join(open_keys, "key", "left_semi").withColumn("center", F.coalesce("center", F.lit(_NONE))))
+    found = rows.repartition("key").sortWithinPartitions("key", F.desc("weight"), "id")
     found = saved(
         found.mapInArrow(
             lambda batches: _compare_lists(batches, percent), "a bigint, b bigint, weight bigint, unfinished bigint"
         )
     )
     pairs = saved(found.where("a IS NOT NULL").select("a", "b", "weight").distinct())
-    links, components = _confirm(docs, pairs, None, None, shingle_words, percent)
+    links, components = _confirm(docs, pairs, links, components, shingle_words, percent)
     long = found.where("unfinished IS NOT NULL").select(F.col("unfinished").alias("key")).distinct()
     if long.isEmpty():
         return components
-    rest = lists.join(long, "key", "left_semi").join(components, "id", "left")
+    rest = rows.drop("component").join(long, "key", "left_semi").join(components, "id", "left")
     rest = rest.withColumn("component", F.coalesce("component", "id"))
     pairs = saved(_unconnected_pairs(docs, rest, shingle_words, percent))
     return _confirm(docs, pairs, links, components, shingle_words, percent)[1]
 
 
+def _members(near: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents of long lists: ``id``, ``component`` and the ``center`` of their group.
+
+    The center is the most typical document found by going from each to its most typical partner.
+    Which one it is matters for the work alone, not for the result.
+    """
+    centers = near.where("center IS NOT NULL").select(F.col("a").alias("id"), "center")
+    for _ in range(2):
+        above = centers.select(F.col("id").alias("center"), F.col("center").alias("above"))
+        centers = saved(centers.join(above, "center", "left").select("id", F.coalesce("above", "center").alias("center")))
+    tops = centers.select(F.col("center").alias("id")).distinct().join(centers, "id", "left_anti")
+    members = centers.unionByName(tops.withColumn("center", F.col("id"))).join(components, "id", "left")
+    return members.withColumn("component", F.coalesce("component", "id"))
+
+
+def _pairs_around_centers(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs of documents of one group that may be similar and aren't connected yet."""
+    every = members.select("center", "component").unionByName(members.select(F.col("id").alias("center"), "component"))
+    mixed = every.groupBy("center").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
+    inside = saved(members.join(mixed, "center", "left_semi"))
+    ids = saved(inside.select(F.explode(F.array("id", "center")).alias("id")).distinct())
+    texts = docs.join(broadcast_if_small(ids), "id", "left_semi")
+    return pairs_around_centers(saved(_full_sets(texts, shingle_words, percent)), inside, percent)
+
+
+def pairs_around_centers(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs of members of one group, in different components, that may be similar.
+
+    ``sets`` has ``id``, ``shingles`` and their number ``n``; ``members`` has ``id``, ``component`` and
+    ``center``.  Each set is described by its difference from the set of its center: what it has more,
+    and what it lacks.  Two sets are similar if few shingles are in one alone, so two that both stray far
+    from the center must stray in the same way.  What only one member has more can't be shared, so pages
+    of one template with texts of their own make no pairs, and neither do most copies with edits of
+    their own, however many there are.
+
+    With d and e for the sizes of two differences, m and n for those of the sets, and q for
+    (100 - percent) / (100 + percent), similar sets share (d + e - q (m + n)) / 2 differences at least.
+    Members similar to the center are paired with it, so that of any other pair one isn't.
+    """
+    more, less = 100 + percent, 100 - percent
+    center = sets.select(F.col("id").alias("center"), F.col("shingles").alias("other"), F.col("n").alias("n_center"))
+    few = (sets.agg(F.sum("n")).first()[0] or 0) <= CENTER_SHINGLES
+    both = members.join(sets.select("id", "shingles", "n"), "id").join(F.broadcast(center) if few else center, "center")
+    apart = F.concat(F.array_except("shingles", "other"), F.array_except("other", "shingles"))
+    both = both.select("id", "component", "center", "n", "n_center", apart.alias("apart"))
+    both = both.withColumn("apart", F.expr("transform(apart, x -> xxhash64(center, x))")).withColumn("d", F.size("apart"))
+    both = both.withColumn("far", F.expr(f"{more} * d > {less} * (n + n_center)"))
+    # What a set shares with one that is far from the center, and what a far one shares with any.
+    both = both.withColumn("most", F.expr(f"greatest(({less} * (n_center - n) + {more} * d) div {2 * more} + 1, 1)"))
+    any_set = f"{percent} * ({more} * d - {less} * n) - {100 * less} * n"
+    both = both.withColumn("any", F.expr(f"greatest(({any_set} + {percent * more - 1}) div {percent * more}, 1)"))
+    both = saved(both.withColumn("least", F.expr("IF(far, least(most, any), most)")))
+
+    rows = _rarest(both, "apart").select("id", "key", "place")
+    rows = saved(rows.join(both.select("id", "component", "n", "d", "far", "most"), "id"))
+    a = rows.where("far").select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "d", "place")))
+    b = rows.where("place <= d - most")
+    b = b.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "d", "place")))
+    able = f"{2 * more} * least(d_a - place_a, d_b - place_b) >= {more} * (d_a + d_b) - {less} * (n_a + n_b)"
+    pairs = a.join(b, "key").where(f"component_a <> component_b AND {able}")
+    pairs = pairs.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
+    direct = both.where("NOT far AND id <> center").select(F.col("id").alias("a"), F.col("center").alias("b"))
+    return pairs.unionByName(direct).withColumn("weight", F.lit(0))
+
+
 def least_shared(kept: int, percent: int) -> int:
     """Retained values that two documents of the wanted similarity share, but for a chance of :data:`MISSED`."""
     share, chance, n = percent / 100, 0.0, 0
@@ -164,27 +253,33 @@ def _confirm(docs, pairs, links, components, shingle_words, percent) -> tuple[Da
     and only pairs whose documents aren't connected by then are left to check.
     """
     for nearest in (True, False):
-        if components is not None:
-            own = components.select(F.col("id").alias("a"), F.col("component").alias("ca"))
-            other = components.select(F.col("id").alias("b"), F.col("component").alias("cb"))
-            pairs = pairs.join(own, "a", "left").join(other, "b", "left")
-            pairs = pairs.where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b", "weight")
-        typical = pairs.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
-        checked = saved(typical if nearest else pairs.select("a", "b"))
-        if components is not None and checked.isEmpty():
+        own = components.select(F.col("id").alias("a"), F.col("component").alias("ca"))
+        other = components.select(F.col("id").alias("b"), F.col("component").alias("cb"))
+        pairs = pairs.join(own, "a", "left").join(other, "b", "left")
+        pairs = saved(pairs.where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b", "weight"))
+        if pairs.isEmpty():
             break
-        ids = checked.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = docs.join(broadcast_if_small(ids), "id", "left_semi")
-        both = checked.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        new = both.select("a", "b", "text_a", "text_b").mapInArrow(
-            lambda batches: _similar(batches, shingle_words, percent), "a bigint, b bigint"
-        )
-        links = saved(new if links is None else links.unionByName(new))
-        components = saved(connected_components(links))
+        typical = pairs.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
+        checked = saved(typical) if nearest else pairs.select("a", "b")
+        links, components = _check(docs, checked, links, shingle_words, percent)
+        if nearest:
+            pairs = pairs.join(checked, ["a", "b"], "left_anti")
     return links, components
 
 
+def _check(docs, pairs, links, shingle_words, percent) -> tuple[DataFrame, DataFrame]:
+    """Compare the full sets of each pair; returns all links so far and their components."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = docs.join(broadcast_if_small(ids), "id", "left_semi")
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    new = both.select("a", "b", "text_a", "text_b").mapInArrow(
+        lambda batches: _similar(batches, shingle_words, percent), "a bigint, b bigint"
+    )
+    links = saved(new if links is None else links.unionByName(new))
+    return links, saved(connected_components(links))
+
+
 def _shingles(block, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = find_words(block)
     values, starts = window_hashes(word_hashes(block, words, lower=True), words, width)
@@ -237,60 +332,88 @@ def _alike(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, perce
     return out
 
 
-def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each list; rows come sorted by list and falling weight.
-
-    Gives pairs to confirm, with the more typical document as ``b`` and its ``weight``, and the
-    keys of lists that weren't compared in full.
-    """
+def _whole_lists(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[tuple]:
+    """Columns and sketches of whole lists, sorted by ``key``, and whether the first and last go on elsewhere."""
     held, long = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [np.asarray(batch[c]) for c in ("key", "id", "n", "weight")] + [_sketch_rows(batch["sketch"])]
+        rows = [np.asarray(batch[c]) for c in columns] + [_sketch_rows(batch["sketch"])]
         if held is not None:
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
         last = int(np.searchsorted(rows[0], rows[0][-1]))
         if len(rows[0]) - last <= HELD_ROWS:
-            yield from _compare([x[:last] for x in rows], percent, first_long=long and last > 0)
-            long &= last == 0
+            if last:
+                yield [x[:last] for x in rows], long, False
+                long = False
             held = [x[last:] for x in rows]
         else:
-            yield from _compare(rows, percent, first_long=long, last_long=True)
+            yield rows, long and last == 0, True
             held, long = [x[last : last + 1] for x in rows], True
     if held is not None:
-        yield from _compare(held, percent, first_long=long)
+        yield held, long, False
 
 
-def _compare(rows, percent, first_long=False, last_long=False) -> Iterator[pa.RecordBatch]:
-    """Compare short lists in full, and members of long ones with the first and the next two."""
-    key, ids, n, weight, sketch = rows
-    if not len(key):
-        return
+def _list_places(key: np.ndarray, first_long: bool, last_long: bool) -> tuple[np.ndarray, ...]:
+    """For each row: the first row of its list, the rows after it there, and whether the list is short."""
     starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
     sizes = np.diff(np.append(starts, len(key)))
     short = sizes <= 2 * PARTNERS
     short[0] &= not first_long
     short[-1] &= not last_long
-    first, short_row = np.repeat(starts, sizes), np.repeat(short, sizes)
-    after = first + np.repeat(sizes, sizes) - np.arange(len(key)) - 1
-    long_rows = np.flatnonzero(~short_row)
-    lefts, rights = [first[long_rows]], [long_rows]
-    active, lag = np.flatnonzero(after > 0), 1
-    while len(active):
-        lefts.append(active)
-        rights.append(active + lag)
-        lag += 1
-        active = active[(after[active] >= lag) & (short_row[active] | (lag <= 2))]
-    left, right = np.concatenate(lefts), np.concatenate(rights)
-    fit = _alike_rows(left, right, n, sketch, percent)
-    _, once = np.unique(np.stack((ids[right[fit]], ids[left[fit]])), axis=1, return_index=True)
-    left, right = left[fit][once], right[fit][once]
-    unfinished = key[starts[~short]]
-    empty = pa.nulls(len(unfinished), pa.int64())
-    columns = [pa.concat_arrays([pa.array(x), empty]) for x in (ids[right], ids[left], weight[left])]
-    columns.append(pa.concat_arrays([pa.nulls(len(left), pa.int64()), pa.array(unfinished)]))
-    yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "weight", "unfinished"])
+    first = np.repeat(starts, sizes)
+    return first, first + np.repeat(sizes, sizes) - np.arange(len(key)) - 1, np.repeat(short, sizes)
+
+
+def _nearest(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The most typical partner ``b`` of each document ``a``, of the first in each list and the two before it.
+
+    Lists come sorted by falling weight.  Partners from long lists stand apart.
+    """
+    for (key, ids, n, weight, sketch), *cut in _whole_lists(batches, ("key", "id", "n", "weight")):
+        first, _, short = _list_places(key, *cut)
+        rows = np.arange(len(key))
+        left = np.concatenate((first, np.maximum(rows - 1, first), np.maximum(rows - 2, first)))
+        right = np.tile(rows, 3)
+        fit = _alike_rows(left, right, n, sketch, percent)
+        left, right = left[fit], right[fit]
+        a, b, strength, long = ids[right], ids[left], weight[left], ~short[right]
+        order = np.lexsort((b, strength, long, a))
+        a, b, strength, long = a[order], b[order], strength[order], long[order]
+        best = np.ones(len(a), bool)
+        best[:-1] = (a[1:] != a[:-1]) | (long[1:] != long[:-1])
+        columns = [pa.array(x[best]) for x in (a, b, strength, long)]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "weight", "long"])
+
+
+def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the members of short lists in full, but for those of one component or around one center.
+
+    Gives pairs to confirm, with the more typical document as ``b`` and its ``weight``, and the
+    keys of long lists.
+    """
+    columns = ("key", "id", "n", "weight", "component", "center")
+    for (key, ids, n, weight, component, center, sketch), *cut in _whole_lists(batches, columns):
+        first, after, short = _list_places(key, *cut)
+        lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        active, lag = np.flatnonzero(short & (after > 0)), 1
+        while len(active):
+            other = active + lag
+            same = (center[active] == center[other]) & (center[active] != _NONE)
+            apart = (component[active] != component[other]) & ~same
+            lefts.append(active[apart])
+            rights.append(other[apart])
+            lag += 1
+            active = active[after[active] >= lag]
+        left, right = np.concatenate(lefts), np.concatenate(rights)
+        fit = _alike_rows(left, right, n, sketch, percent)
+        _, once = np.unique(np.stack((ids[right[fit]], ids[left[fit]])), axis=1, return_index=True)
+        left, right = left[fit][once], right[fit][once]
+        unfinished = np.unique(key[~short])
+        empty = pa.nulls(len(unfinished), pa.int64())
+        found = [pa.concat_arrays([pa.array(x), empty]) for x in (ids[right], ids[left], weight[left])]
+        found.append(pa.concat_arrays([pa.nulls(len(left), pa.int64()), pa.array(unfinished)]))
+        yield pa.RecordBatch.from_arrays(found, names=["a", "b", "weight", "unfinished"])
 
 
 def _alike_rows(left, right, n, sketch, percent) -> np.ndarray:
@@ -320,7 +443,7 @@ def _full_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _unconnected_pairs(docs: DataFrame, lists: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs of list members in different components that may be similar."""
     mixed = lists.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    ids = saved(lists.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct())
+    ids = saved(lists.join(mixed.select("key"), "key", "left_semi").select("id", "component", "center").distinct())
     members = docs.join(broadcast_if_small(ids.select("id")), "id", "left_semi")
     return unconnected_pairs(saved(_full_sets(members, shingle_words, percent)), ids, percent)
 
@@ -329,15 +452,19 @@ def unconnected_pairs(sets: DataFrame, ids: DataFrame, percent: int) -> DataFram
     """The pairs of sets in different components that may be similar.
 
     ``sets`` has ``id``, ``shingles``, their number ``n`` and the ``least`` number that similar sets
-    share; ``ids`` has the ``component`` of each ``id``.  Two sets whose first common value, in order of
-    rarity, stands at certain places can't share more than the values from there on.
+    share; ``ids`` has the ``component`` of each ``id``, and may have its ``center``: pairs around one
+    center are left out then.  Two sets whose first common value, in order of rarity, stands at certain
+    places can't share more than the values from there on.
     """
+    if "center" not in ids.columns:
+        ids = ids.withColumn("center", F.lit(_NONE))
     rows = _rarest(sets, "shingles").join(ids, "id")
-    rows = saved(rows.select("key", "id", "component", "n", F.expr("n - place").alias("rest")))
+    rows = saved(rows.select("key", "id", "component", "center", "n", F.expr("n - place").alias("rest")))
     a = rows.select("key", *(F.col(c).alias(f"{c}_a") for c in rows.columns[1:]))
     b = rows.select("key", *(F.col(c).alias(f"{c}_b") for c in rows.columns[1:]))
     able = f"(100 + {percent}) * least(rest_a, rest_b) >= {percent} * (n_a + n_b)"
-    pairs = a.join(b, "key").where(f"component_a < component_b AND {able}")
+    around = f"(center_a <> center_b OR center_a = {_NONE})"
+    pairs = a.join(b, "key").where(f"component_a < component_b AND {around} AND {able}")
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.lit(0).alias("weight")).distinct()
 
 

@@ -83,6 +83,33 @@ def test_short_texts_are_linked_to_copies_with_words_added(spark):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in got)
 
 
+def test_large_groups_of_copies_match_all_pairs(spark):
+    """Invented copies of one text: with edits of their own, with edits in common, and pages of one template."""
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(3000)]
+    base = draw.choices(vocabulary, k=100)
+    texts = []
+    for i in range(500):
+        text = list(base)
+        if i % 5 == 0:
+            text += draw.choices(vocabulary, k=draw.randint(20, 40))
+        elif i % 5 == 1:
+            text[: 5 * (i % 7)] = vocabulary[: 5 * (i % 7)]
+        for _ in range(draw.randint(0, 14)):
+            text[draw.randrange(len(text))] = draw.choice(vocabulary)
+        texts.append(text)
+    sets = [set(zip(x, x[1:], strict=False)) for x in texts]
+    lowest = list(range(len(sets)))
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    while any(lowest[a] != lowest[b] for a, b in links):
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id bigint, text string")
+    got = near_duplicates.near_duplicate_groups(docs, shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(lowest))
+    assert 20 < len(set(lowest)) < 480
+
+
 def test_components_by_rounds_and_by_one_task(spark, monkeypatch):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40) if i % 10] + [(5, 5)], "a bigint, b bigint")
     want = {i: (i - 1) // 10 * 10 + 1 for i in range(1, 41)}
