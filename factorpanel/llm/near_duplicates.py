@@ -53,6 +53,9 @@ PARTNERS = 64
 #: Rows of one list that a task holds at a time.
 HELD_ROWS = 50_000
 
+#: Members, and differences of all of them, that one block of a comparison holds on average.
+BLOCK_MEMBERS = 1000
+BLOCK_DIFFERENCES = 1 << 21
 #: Shingles of all sets of a step up to which those of the centers are broadcast: 32 MB.
 CENTER_SHINGLES = 1 << 22
 
@@ -112,8 +115,8 @@ def _components(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: i
     links, components = _check(docs, near.select("a", "b"), None, shingle_words, percent)
 
     members = saved(_members(near, components))
-    pairs = saved(_pairs_around_centers(docs, members, shingle_words, percent))
-    links, components = _confirm(docs, pairs, links, components, shingle_words, percent)
+    links = saved(links.unionByName(_links_around_centers(docs, members, shingle_words, percent)))
+    components = saved(connected_components(links))
 
     rows = lists.join(components, "id", "left").join(members.select("id", "center"), "id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "id"))
@@ -152,18 +155,18 @@ def _members(near: DataFrame, components: DataFrame) -> DataFrame:
     return members.withColumn("component", F.coalesce("component", "id"))
 
 
-def _pairs_around_centers(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs of documents of one group that may be similar and aren't connected yet."""
+def _links_around_centers(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links that connect all similar documents of one group that aren't connected yet."""
     every = members.select("center", "component").unionByName(members.select(F.col("id").alias("center"), "component"))
     mixed = every.groupBy("center").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     inside = saved(members.join(mixed, "center", "left_semi"))
     ids = saved(inside.select(F.explode(F.array("id", "center")).alias("id")).distinct())
     texts = docs.join(broadcast_if_small(ids), "id", "left_semi")
-    return pairs_around_centers(saved(_full_sets(texts, shingle_words, percent)), inside, percent)
+    return links_around_centers(saved(_full_sets(texts, shingle_words, percent)), inside, percent)
 
 
-def pairs_around_centers(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of members of one group, in different components, that may be similar.
+def links_around_centers(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one group that connect all that are similar.
 
     ``sets`` has ``id``, ``shingles`` and their number ``n``; ``members`` has ``id``, ``component`` and
     ``center``.  Each set is described by its difference from the set of its center: what it has more,
@@ -174,7 +177,10 @@ def pairs_around_centers(sets: DataFrame, members: DataFrame, percent: int) -> D
 
     With d and e for the sizes of two differences, m and n for those of the sets, and q for
     (100 - percent) / (100 + percent), similar sets share (d + e - q (m + n)) / 2 differences at least.
-    Members similar to the center are paired with it, so that of any other pair one isn't.
+    Members similar to the center are linked with it, so that of any other pair one isn't.
+
+    Members with a rare difference in common are compared in one task, which returns only links that join
+    components, at most one a member.  Many of them are dealt out to several tasks in blocks.
     """
     more, less = 100 + percent, 100 - percent
     center = sets.select(F.col("id").alias("center"), F.col("shingles").alias("other"), F.col("n").alias("n_center"))
@@ -191,15 +197,46 @@ def pairs_around_centers(sets: DataFrame, members: DataFrame, percent: int) -> D
     both = saved(both.withColumn("least", F.expr("IF(far, least(most, any), most)")))
 
     rows = _rarest(both, "apart").select("id", "key", "place")
-    rows = saved(rows.join(both.select("id", "component", "n", "d", "far", "most"), "id"))
-    a = rows.where("far").select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "d", "place")))
-    b = rows.where("place <= d - most")
-    b = b.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "d", "place")))
-    able = f"{2 * more} * least(d_a - place_a, d_b - place_b) >= {more} * (d_a + d_b) - {less} * (n_a + n_b)"
-    pairs = a.join(b, "key").where(f"component_a <> component_b AND {able}")
-    pairs = pairs.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
+    rows = rows.join(both.select("id", "component", "n", "d", "far", "most", "apart"), "id")
+    rows = saved(rows.where("far OR place <= d - most"))
+    blocks = f"ceil(greatest(count(*) / {BLOCK_MEMBERS}, sum(d) / {BLOCK_DIFFERENCES}))"
+    keys = rows.groupBy("key").agg(
+        F.expr(blocks).cast("int").alias("blocks"),
+        F.expr("max(far) AND min(component) < max(component)").alias("open"),
+    )
+    rows = rows.join(keys.where("open").select("key", "blocks"), "key").withColumn("own", F.expr("pmod(hash(id), blocks)"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    rows = rows.select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component", "n", "apart"
+    )
+    found = rows.groupBy("key", "i", "j").applyInArrow(lambda table: _joining_links(table, percent), "a bigint, b bigint")
     direct = both.where("NOT far AND id <> center").select(F.col("id").alias("a"), F.col("center").alias("b"))
-    return pairs.unionByName(direct).withColumn("weight", F.lit(0))
+    return found.unionByName(direct)
+
+
+def _joining_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between similar sets that join their components; sets are given by differences from one center."""
+    ids, label, n = (table[c].to_numpy().copy() for c in ("id", "component", "n"))
+    apart = table["apart"].combine_chunks()
+    sizes = np.diff(np.asarray(apart.offsets))
+    values, place, often = np.unique(np.asarray(apart.flatten()), return_inverse=True, return_counts=True)
+    column = np.where(often > 1, np.cumsum(often > 1) - 1, -1)[place]
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, 1024):
+        part = (column >= first) & (column < first + 1024)
+        has = np.zeros((len(ids), 1024), np.float32)
+        has[owner[part], column[part] - first] = 1
+        common += has @ has.T
+    a, b = [], []
+    for row in range(len(ids)):
+        apart_by = sizes[row] + sizes - 2 * common[row].astype(np.int64)
+        alike = ((100 + percent) * apart_by <= (100 - percent) * (n[row] + n)) & (label != label[row])
+        joined, first = np.unique(label[alike], return_index=True)
+        a += [ids[row]] * len(joined)
+        b += ids[alike][first].tolist()
+        label[np.isin(label, joined)] = label[row]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def least_shared(kept: int, percent: int) -> int:
