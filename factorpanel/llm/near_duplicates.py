@@ -18,8 +18,9 @@ checked against its most typical partner, which joins most of a group into one c
 others are described by how they differ from the most typical document of their group, and only those
 that differ in the same way are compared.  Members of long lists without a common center are matched
 by the rarest values of their full sets, where the places of the first common value bound how much
-two sets can share.  No document, value or pair is dropped.  The number of retained values that sketches must share is such that a pair that is
-just similar enough is missed about once in ten million times.
+two sets can share.  No document, value or pair is dropped.  The number of retained values that
+sketches must share is such that a pair that is just similar enough is missed about once in ten
+million times.
 """
 
 from __future__ import annotations

@@ -83,8 +83,10 @@ def test_short_texts_are_linked_to_copies_with_words_added(spark):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in got)
 
 
-def test_large_groups_of_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [1000, 20])
+def test_large_groups_of_copies_match_all_pairs(spark, monkeypatch, block):
     """Invented copies of one text: with edits of their own, with edits in common, and pages of one template."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
     draw = random.Random(8)
     vocabulary = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(3000)]
     base = draw.choices(vocabulary, k=100)
