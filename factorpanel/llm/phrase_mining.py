@@ -7,9 +7,9 @@ in the same scan, and phrases that can't be frequent are not counted at all.  Th
 every phrase has completed its cycle.
 
 Counts are kept in hashed counters, a fixed number of one byte each, and the tasks get a bitmap of those
-that have reached the threshold.  A phrase is due in a scan if both its parts are marked now, but weren't
-a cycle ago.  Phrases that share a counter can only seem too frequent, so none is missed; a last scan
-counts the marked phrases by their words.
+that have reached the threshold.  A phrase is due in a scan if all phrases and words in it are marked now, but
+weren't a cycle ago.  Phrases that share a counter can only seem too frequent, so none is missed; a last
+scan counts the marked phrases by their words.
 """
 
 from __future__ import annotations
@@ -210,15 +210,17 @@ def _due_counter(bitmaps, max_words: int):
         for batch in batches:
             for block in text_blocks(batch["text"], COUNTED_BYTES):
                 words, hashes, joined = _hashed_words(block, batch["lang"][block.first : block.last])
-                at, due, found = np.arange(len(hashes)), np.full(len(hashes), before is None), []
+                # Phrases that were counted a cycle ago already, as all words were.
+                at, earlier, found = np.arange(len(hashes)), np.full(len(hashes), before is not None), []
                 for length in range(1, max_words + 1):
                     places = _counter_places(hashes, length == max_words)
-                    found.append(places[due])
+                    found.append(places[~earlier])
                     if length < max_words:
                         at, hashes, left = _longer(at, hashes, _has(now, places), joined)
-                        due = np.ones(len(at), bool)
                         if before is not None:
-                            due = ~(_has(before, places[left]) & _has(before, places[left + 1]))
+                            # A mark alone can be that of another phrase with the same counter.
+                            earlier &= _has(before, places)
+                        earlier = earlier[left] & earlier[left + 1]
                 yield _part_rows(*np.unique(np.concatenate(found), return_counts=True))
 
     return run

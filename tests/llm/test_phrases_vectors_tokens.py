@@ -68,6 +68,18 @@ def test_phrases_match_counting_everything(spark, texts, max_words, least, top):
     assert sorted(tuple(x) for x in found.collect()) == expected
 
 
+def test_phrases_that_share_a_counter_are_counted_whole(spark):
+    # "addg full" and "white house" share a counter, which is marked long before the made-up word "addg" is frequent.
+    common = ["white house, full moon"] * 60
+    rows = [(x, "en") for x in common]
+    for i, times in enumerate((3, 3, 4)):
+        rows[i] = (", ".join([common[0]] + ["addg full moon"] * times), "en")
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    found = sorted(tuple(x) for x in phrase_mining.mine_phrases(docs).collect())
+    assert "addg full moon" in [x[2] for x in found]
+    assert found == brute_phrases(rows, 3, 10, 50, 2000)
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrase_mining.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
