@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.operators.revisions import CURRENT_COLUMNS, KEY, VERSION, ambiguous_versions, latest_versions
+from factorpanel.session import dealt_by
 
 NO_YEAR = "no year"
 TIED = "different rows share the latest revision"
@@ -36,5 +37,6 @@ def quarantined_observations(feed: DataFrame) -> DataFrame:
     coded = feed.select(*CURRENT_COLUMNS, conformed_code().alias("conformed_code"))
     tied = ambiguous_versions(coded.withColumn("series_code", F.col("conformed_code")))
     tied = tied.withColumnRenamed("series_code", "conformed_code")
-    rows = coded.join(tied, ["conformed_code", *KEY[1:], VERSION], "left_semi").withColumn("reason", F.lit(TIED))
+    on = ["conformed_code", *KEY[1:], VERSION]
+    rows = dealt_by(coded, *on).join(tied, on, "left_semi").withColumn("reason", F.lit(TIED))
     return coded.where(F.col("year").isNull()).withColumn("reason", F.lit(NO_YEAR)).unionByName(rows)

@@ -5,8 +5,9 @@ them with later ``revised_at`` stamps.  The current table keeps, per key, the ro
 with the latest stamp.  Exact repeated rows count once.  If two different rows share
 the latest stamp the key is ambiguous: it is reported, not stored.
 
-Resolution is a single hash aggregation per key, so partial results combine
-map-side and only one partial row per key and task is shuffled:
+Rows are dealt by key as they are read, since most keys have few versions and sorting
+a whole input split to combine them would take a task's memory.  Resolution is then a
+single aggregation per key:
 
 * ``hi``  = max over ``(t, ambiguous, source, value)`` -- at the latest stamp, the
   largest payload, and whether a stored ambiguity marker sits at that stamp;
@@ -27,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorpanel.session import dealt_by
+
 KEY = ("series_code", "entity_id", "year")
 VERSION = "revised_at"
 PAYLOAD = ("source", "value")
@@ -58,7 +61,8 @@ def resolve_versions(
     """
     marker = F.col("ambiguous") if "ambiguous" in rows.columns else F.lit(False)
     t = version_micros(version)
-    prepared = rows.where(F.col(version).isNotNull()).select(
+    present = rows.where(F.col(version).isNotNull())
+    prepared = dealt_by(present, *key).select(
         *key,
         F.struct(t.alias("t"), marker.cast("boolean").alias("m"), *[F.col(c) for c in payload]).alias("_hi"),
         F.struct((-t).alias("t"), *[F.col(c) for c in payload]).alias("_lo"),

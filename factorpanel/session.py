@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the panel workloads: adaptive execution re-plans joins from
 # runtime sizes (that is the size check behind every broadcast), coalesces small
@@ -61,6 +61,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by ``keys`` into as many partitions as the session shuffles into.
+
+    Adaptive execution merges the partitions of other shuffles up to a size that holds millions of
+    narrow rows.  With their number fixed, a task that sorts or groups its rows needs little memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, used to name state kept for that input."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -204,3 +204,11 @@ def test_order_line_scan_is_pruned_and_filtered(spark, sf0001):
     assert "IsNotNull(l_shipdate)" in scan and "IsNotNull(l_suppkey)" in scan
     # lines are aggregated per supplier and year before the supplier join
     assert plan.index("HashAggregate(keys=[l_suppkey") > plan.index("Join")
+
+
+def _filled_partitions(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_current_observations_stay_dealt_over_all_tasks(spark, sf0001):
+    assert _filled_partitions(common.current_observations(spark, sf0001)) == 8
