@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from factorpanel.functions.numeric import log_value, production_output, ratio, relative_error
 from factorpanel.operators.align import columns_as_rows, find_columns
 from factorpanel.operators.series import entity_window, index_to_base, moving_average, ordered_window
+from factorpanel.session import dealt_by
 from factorpanel.sources.schemas import SCENARIOS
 
 FACTORS = ("capital", "labor", "product")
@@ -139,7 +140,7 @@ def assemble_inputs(
         # The factor rows are already unique per scenario, factor, entity and period, so
         # a map-side combine would save nothing.  Partitioning them by the entity keys
         # once serves this grouping and every later window over (scenario, *keys).
-        values = values.repartition(*keys)
+        values = dealt_by(values, *keys)
     assembled = values.groupBy("scenario", "base_year", *keys, period).agg(*present, *measures)
     complete = F.lit(True)
     for f in FACTORS:

@@ -212,3 +212,7 @@ def _filled_partitions(df) -> int:
 
 def test_current_observations_stay_dealt_over_all_tasks(spark, sf0001):
     assert _filled_partitions(common.current_observations(spark, sf0001)) == 8
+
+
+def test_model_inputs_stay_dealt_over_all_tasks(spark, sf0001):
+    assert _filled_partitions(model.assemble_inputs(spark, sf0001)) > 1
