@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorpanel.session import dealt_by
+
 
 def clean_rows(df: DataFrame, keys: Sequence[str] = ("entity_id",), period: str = "year") -> DataFrame:
     """Drop NULL periods, count exact repeats once, drop keys whose rows disagree."""
@@ -37,9 +39,10 @@ def duplicate_keys(df: DataFrame, cols: Sequence[str], drop_null: Sequence[str]
     """Values of ``cols`` that occur in more than one row, with their count ``n``.
 
     Rows where any column of ``drop_null`` is NULL are ignored; NULLs in other
-    columns form one group, as in SQL grouping.
+    columns form one group, as in SQL grouping.  Rows are dealt by ``cols`` first: nearly
+    all values are distinct, so counting them per input split would only fill its memory.
     """
     rows = df
     for c in drop_null:
         rows = rows.where(F.col(c).isNotNull())
-    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return dealt_by(rows.select(*cols), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

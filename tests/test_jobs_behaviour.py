@@ -216,3 +216,7 @@ def test_current_observations_stay_dealt_over_all_tasks(spark, sf0001):
 
 def test_model_inputs_stay_dealt_over_all_tasks(spark, sf0001):
     assert _filled_partitions(model.assemble_inputs(spark, sf0001)) > 1
+
+
+def test_repeated_keys_are_counted_by_all_tasks(spark, sf0001):
+    assert _filled_partitions(primitives.check_unique_combination(spark, sf0001)) == 8
