@@ -5,9 +5,9 @@ them with later ``revised_at`` stamps.  The current table keeps, per key, the ro
 with the latest stamp.  Exact repeated rows count once.  If two different rows share
 the latest stamp the key is ambiguous: it is reported, not stored.
 
-Rows are dealt by key as they are read, since most keys have few versions and sorting
-a whole input split to combine them would take a task's memory.  Resolution is then a
-single aggregation per key:
+Resolution is a single aggregation per key.  A whole feed is dealt by key first, since
+most keys have few versions and sorting an input split to combine them would take a
+task's memory; small batches are not, so that they are written as few files:
 
 * ``hi``  = max over ``(t, ambiguous, source, value)`` -- at the latest stamp, the
   largest payload, and whether a stored ambiguity marker sits at that stamp;
@@ -61,8 +61,7 @@ def resolve_versions(
     """
     marker = F.col("ambiguous") if "ambiguous" in rows.columns else F.lit(False)
     t = version_micros(version)
-    present = rows.where(F.col(version).isNotNull())
-    prepared = dealt_by(present, *key).select(
+    prepared = rows.where(F.col(version).isNotNull()).select(
         *key,
         F.struct(t.alias("t"), marker.cast("boolean").alias("m"), *[F.col(c) for c in payload]).alias("_hi"),
         F.struct((-t).alias("t"), *[F.col(c) for c in payload]).alias("_lo"),
@@ -90,14 +89,14 @@ def latest_versions(observations: DataFrame) -> DataFrame:
     stored.  Columns: series_code, source, entity_id, year, value, revised_at.
     """
     rows = observations.where(F.col("year").isNotNull()).select(*KEY, *PAYLOAD, VERSION)
-    resolved = resolve_versions(rows)
+    resolved = resolve_versions(dealt_by(rows, *KEY))
     return resolved.where(~F.col("ambiguous")).select(*CURRENT_COLUMNS)
 
 
 def ambiguous_versions(observations: DataFrame) -> DataFrame:
     """Keys whose latest ``revised_at`` is shared by different rows, with that stamp."""
     rows = observations.where(F.col("year").isNotNull()).select(*KEY, *PAYLOAD, VERSION)
-    return resolve_versions(rows).where(F.col("ambiguous")).select(*KEY, VERSION)
+    return resolve_versions(dealt_by(rows, *KEY)).where(F.col("ambiguous")).select(*KEY, VERSION)
 
 
 def vintage_versions(observations: DataFrame, vintages: Sequence[int]) -> DataFrame:
