@@ -5,10 +5,10 @@ periods.  :func:`clean_rows` gives the tables the index and comparison tables us
 NULL periods dropped, exact repeats counted once, and keys that still repeat (their
 rows disagree) dropped entirely, since no row can be preferred.
 
-It is one hash aggregation on the key: for each key the smallest and largest row
+It is one aggregation on the key: for each key the smallest and largest row
 (as structs) are kept, and the key survives only if they are equal, i.e. all its
-rows are identical.  Both aggregates combine map-side, so only one small partial
-row per key and task crosses the shuffle, whatever the number of repeats.
+rows are identical.  Rows are dealt by key first: few keys repeat, and combining
+them in each input split would sort the whole split in a task's memory.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def clean_rows(df: DataFrame, keys: Sequence[str] = ("entity_id",), period: str
     """Drop NULL periods, count exact repeats once, drop keys whose rows disagree."""
     on = [*keys, period]
     rest = [c for c in df.columns if c not in on]
-    present = df.where(F.col(period).isNotNull())
+    present = df.where(F.col(period).isNotNull()).repartition(*on)
     if not rest:
         return present.select(*on).distinct()
     row = F.struct(*[F.col(c) for c in rest])

@@ -220,3 +220,13 @@ def test_model_inputs_stay_dealt_over_all_tasks(spark, sf0001):
 
 def test_repeated_keys_are_counted_by_all_tasks(spark, sf0001):
     assert _filled_partitions(primitives.check_unique_combination(spark, sf0001)) == 8
+
+
+def _sorts_before_dealing(df) -> bool:
+    """Whether rows are sorted or combined in their input splits, below the lowest shuffle of the plan."""
+    below = _plan(df).rpartition("Exchange hashpartitioning")[2]
+    return "Sort" in below or "Aggregate" in below
+
+
+def test_cleaned_tables_are_dealt_by_key_before_they_are_sorted(spark, sf0001):
+    assert not _sorts_before_dealing(common.clean(spark, sf0001, "capital_additions"))
