@@ -5,9 +5,8 @@ them with later ``revised_at`` stamps.  The current table keeps, per key, the ro
 with the latest stamp.  Exact repeated rows count once.  If two different rows share
 the latest stamp the key is ambiguous: it is reported, not stored.
 
-Resolution is a single aggregation per key.  A whole feed is dealt by key first, since
-most keys have few versions and sorting an input split to combine them would take a
-task's memory; small batches are not, so that they are written as few files:
+Resolution is a single aggregation per key.  Rows are dealt by key first, since most keys
+have few versions and sorting an input split to combine them would take a task's memory:
 
 * ``hi``  = max over ``(t, ambiguous, source, value)`` -- at the latest stamp, the
   largest payload, and whether a stored ambiguity marker sits at that stamp;
@@ -111,7 +110,7 @@ def vintage_versions(observations: DataFrame, vintages: Sequence[int]) -> DataFr
     published = F.year(F.col(VERSION).cast("date"))
     first = F.array_min(F.filter(years, lambda v: v > published)).alias("_from")
     rows = observations.where(F.col("year").isNotNull() & F.col(VERSION).isNotNull()).select(*KEY, *PAYLOAD, VERSION, first)
-    resolved = resolve_versions(rows.where(F.col("_from").isNotNull()), (*KEY, "_from"))
+    resolved = resolve_versions(dealt_by(rows.where(F.col("_from").isNotNull()), *KEY), (*KEY, "_from"))
     until = F.lead("_from").over(Window.partitionBy(*KEY).orderBy("_from"))
     lasting = resolved.withColumn("_until", until).where(~F.col("ambiguous"))
     known = F.filter(years, lambda v: (v >= F.col("_from")) & (F.col("_until").isNull() | (v < F.col("_until"))))

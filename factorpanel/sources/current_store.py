@@ -32,8 +32,12 @@ def candidate_rows(batch: DataFrame) -> DataFrame:
 
 
 def resolved_state(rows: DataFrame) -> DataFrame:
-    """One row a key from stored states and candidate rows."""
-    return resolve_versions(rows).select(*STATE_SCHEMA.fieldNames())
+    """One row a key from stored states and candidate rows.
+
+    Rows are dealt by key first: most keys have few versions, and combining them in each input split would
+    sort the whole split.  The number of partitions is left to Spark, so a small batch is written as few files.
+    """
+    return resolve_versions(rows.repartition(*KEY)).select(*STATE_SCHEMA.fieldNames())
 
 
 def _read_runs(spark: SparkSession, runs: list[run_log.Run], codes: list[str] | None = None) -> DataFrame:

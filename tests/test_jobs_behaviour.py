@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from factorpanel.jobs import common, feeds, model, primitives
 from factorpanel.jobs import paper as paper_jobs
+from factorpanel.operators import revisions
 from factorpanel.operators.quality import ContractError, audit_contract
 from factorpanel.plans import production
+from factorpanel.sources import current_store
 from factorpanel.sources.tables import read_table
 from tests.compare import duck
 
@@ -230,3 +232,9 @@ def _sorts_before_dealing(df) -> bool:
 
 def test_cleaned_tables_are_dealt_by_key_before_they_are_sorted(spark, sf0001):
     assert not _sorts_before_dealing(common.clean(spark, sf0001, "capital_additions"))
+
+
+def test_stored_observations_are_dealt_by_key_before_they_are_sorted(spark, sf0001):
+    feed = read_table(spark, sf0001, "observations")
+    assert not _sorts_before_dealing(current_store.resolved_state(current_store.candidate_rows(feed)))
+    assert not _sorts_before_dealing(revisions.vintage_versions(feed, [1950, 2000]))
