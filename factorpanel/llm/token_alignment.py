@@ -13,7 +13,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +40,7 @@ _LINKS = pa.list_(pa.struct([(x, pa.int64()) for x in ("a", "b", "times")]))
 
 #: Bytes of text whose tokens a task aligns at once; a longer text stands alone.
 ALIGNED_BYTES = 1 << 19
+_NONE = np.zeros(0, np.int64)
 
 
 def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, text: str = "text") -> DataFrame:
@@ -106,9 +106,9 @@ class _Side:
         self.sizes = np.array([len(x) for x in pieces], np.int64)
         self.written = [f"{i}{sign}" for sign in (",", last, "") for i in range(len(pieces))]
 
-    def joined(self, encoded: list[list[int]]) -> Iterator[bytes]:
+    def joined(self, encoded: list[np.ndarray]) -> Iterator[bytes]:
         """The bytes of each text's tokens, one after the other."""
-        ids = np.concatenate([np.asarray(x, np.int64) for x in [*encoded, []]])
+        ids = np.concatenate([*encoded, _NONE])
         data = self.pieces.take(pa.array(ids)).buffers()[2]
         data = data.to_pybytes() if data else b""
         ends = np.concatenate(([0], np.cumsum(self.sizes[ids])))[np.cumsum([0, *map(len, encoded)])].tolist()
@@ -139,33 +139,32 @@ class TokenAligner:
     def align(self, texts: list[bytes]) -> list[pa.Array]:
         """The columns of :data:`ALIGNMENT` for some texts."""
         strings = [x.decode("utf-8", "replace") for x in texts]
-        encoded_a = [x.ids for x in self.a.encode_batch_fast([f" {x}" for x in strings], add_special_tokens=False)]
-        encoded_b = self.b.encode(strings, num_threads=1)
+        encoded_a = [np.array(x.ids, np.int64) for x in self.a.encode_batch_fast([f" {x}" for x in strings], add_special_tokens=False)]
+        encoded_b = [np.array(x, np.int64) for x in self.b.encode(strings, num_threads=1)]
         joined = zip(self.side_a.joined(encoded_a), self.side_b.joined(encoded_b), strict=True)
         for i, (text, both) in enumerate(zip(texts, joined, strict=True)):
             if not text or any(x != b" " + text for x in both):
-                encoded_a[i], encoded_b[i] = [], []
+                encoded_a[i], encoded_b[i] = _NONE, _NONE
         a, b = _tokens(encoded_a, self.side_a), _tokens(encoded_b, self.side_b)
-        n, ends = len(texts), np.intersect1d(a["end"], b["end"], assume_unique=True)
-        of_group = np.zeros(len(ends), np.int64)
-        of_group[np.searchsorted(ends, b["end"][np.isin(b["end"], ends)])] = b["text"][np.isin(b["end"], ends)]
+        n = len(texts)
+        a["closes"], b["closes"] = _ends_in(a, b), _ends_in(b, a)
         linked_a, linked_b = _overlaps(a, b)
-        counts = [np.bincount(x, minlength=n) for x in (a["text"], b["text"], of_group, a["text"][linked_a])]
+        counts = [np.bincount(x, minlength=n) for x in (a["text"], b["text"], b["text"][b["closes"]], a["text"][linked_a])]
         return [
             *(pa.array(x.astype(np.int64)) for x in counts),
-            self._groups(a, b, ends, n),
+            self._groups(a, b, n),
             self._links(a["text"][linked_a], a["id"][linked_a], b["id"][linked_b], n),
         ]
 
-    def _groups(self, a: dict, b: dict, ends: np.ndarray, n: int) -> pa.Array:
+    def _groups(self, a: dict, b: dict, n: int) -> pa.Array:
         """The ids of each text written out group by group."""
         codes, places = [], []
         for tokens, side, first in ((a, self.side_a, 0), (b, self.side_b, len(self.side_a.written))):
-            sign = np.isin(tokens["end"], ends).astype(np.int64)
+            sign = tokens["closes"].astype(np.int64)
+            places.append(2 * (np.cumsum(sign) - sign) + (side is self.side_b))
             if side is self.side_b and len(sign):
                 sign[np.append(np.flatnonzero(np.diff(tokens["text"])), len(sign) - 1)] = 2
             codes.append(first + sign * len(side.sizes) + tokens["id"])
-            places.append(2 * np.searchsorted(ends, tokens["end"]) + (side is self.side_b))
         order = np.argsort(np.concatenate(places), kind="stable")
         written = self.written.take(pa.array(np.concatenate(codes)[order]))
         _, offsets, data = written.buffers()
@@ -183,27 +182,30 @@ class TokenAligner:
         return pa.ListArray.from_arrays(pa.array(bounds), links).cast(_LINKS)
 
 
-def _tokens(encoded: list[list[int]], side: _Side) -> dict[str, np.ndarray]:
+def _tokens(encoded: list[np.ndarray], side: _Side) -> dict[str, np.ndarray]:
     """Ids of all tokens, the number of the text of each, and its bytes' range in the joined texts."""
-    ids = np.concatenate([np.asarray(x, np.int64) for x in encoded]) if encoded else np.zeros(0, np.int64)
+    ids = np.concatenate([*encoded, _NONE])
     sizes = side.sizes[ids]
     end = np.cumsum(sizes)
     return {"id": ids, "text": np.repeat(np.arange(len(encoded)), [len(x) for x in encoded]), "start": end - sizes, "end": end}
 
 
+def _ends_in(tokens: dict, others: dict) -> np.ndarray:
+    """Whether each token ends where one of the others does, which closes a group."""
+    ends = np.zeros(max(x["end"][-1] if len(x["end"]) else 0 for x in (tokens, others)) + 1, bool)
+    ends[others["end"]] = True
+    return ends[tokens["end"]]
+
+
 def _overlaps(a: dict, b: dict) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of an A and a B token that share bytes, as their places in ``a`` and ``b``.
 
     The texts' bytes follow one another, so a place in them says which text it belongs to, and a token
     never covers the start of one in another text.
     """
-    left = pd.DataFrame({"at": a["start"], "a": np.arange(len(a["id"]))})
-    right = pd.DataFrame({"at": b["start"], "b": np.arange(len(b["id"]))})
-    over_a = pd.merge_asof(left, right, on="at")
-    over_b = pd.merge_asof(right, left, on="at")
+    # The last token that starts no later than each one of the other side.
+    b_under = np.searchsorted(b["start"], a["start"], side="right") - 1
+    a_over = np.searchsorted(a["start"], b["start"], side="right") - 1
     # Tokens that start together were found from both sides.
-    over_b = over_b[a["start"][over_b["a"].to_numpy(np.int64)] != over_b["at"].to_numpy()]
-    return (
-        np.concatenate([over_a["a"], over_b["a"]]).astype(np.int64),
-        np.concatenate([over_a["b"], over_b["b"]]).astype(np.int64),
-    )
+    inside = np.flatnonzero(a["start"][a_over] != b["start"])
+    return np.concatenate([np.arange(len(b_under)), a_over[inside]]), np.concatenate([b_under, inside])
