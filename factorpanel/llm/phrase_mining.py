@@ -8,8 +8,11 @@ every phrase has completed its cycle.
 
 Counts are kept in hashed counters, a fixed number of one byte each, and the tasks get a bitmap of those
 that have reached the threshold.  A phrase is due in a scan if all phrases and words in it are marked now, but
-weren't a cycle ago.  Phrases that share a counter can only seem too frequent, so none is missed; a last
-scan counts the marked phrases by their words.
+weren't a cycle ago.  Phrases that share a counter can only seem too frequent, so none is missed.
+
+The counters of a large corpus fill up, and then mark many rare phrases.  So the marked phrases are counted
+once more by long hashes, which are dealt out to tasks, and only those that are frequent by these are counted
+by their words in a last scan.
 """
 
 from __future__ import annotations
@@ -34,6 +37,14 @@ SHARDS = 3
 COUNTERS = 1 << 25
 #: Counters that are added up together.
 PART = 1 << 15
+#: Bits of the long hashes: the first ones deal them out, the others are passed on.
+DEALT_BITS, PLACE_BITS = 10, 32
+#: Bits of the last bitmap for each frequent phrase, at least.
+BITS_A_PHRASE = 16
+#: Hashes that a task holds before it adds up their counts.
+HELD_HASHES = 1 << 22
+#: Bytes of text of one task of the last scans. A phrase is passed on once by each task, so they are large.
+TASK_BYTES = 64 << 20
 #: Bytes of text in which a task counts phrases before it passes them on.
 COUNTED_BYTES = 4 << 20
 
@@ -113,8 +124,7 @@ def mine_phrases(
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_words: int = 3, least: int = 10) -> DataFrame:
     """``(lang, phrase, length, a)``: how often every phrase occurs that occurs ``least`` times.
 
-    Some phrases that are less frequent are counted as well.  A row of length 0 for each language counts
-    all its words.  Texts and languages are taken as in :func:`mine_phrases`.
+    A row of length 0 for each language counts all its words.  Texts and languages are taken as in :func:`mine_phrases`.
     """
     docs = _dealt(docs.select(F.col(text).alias("text"), F.coalesce(lang, F.lit("und")).alias("lang")))
     spark = docs.sparkSession
@@ -127,9 +137,98 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
         found = docs.where(F.col("shard") == scan % SHARDS).mapInArrow(_due_counter(bitmaps, max_words), _COUNTED)
         _add(counters, found)
         marked.append(np.packbits(counters >= min(least, _FULL), bitorder="little"))
-    bitmaps = spark.sparkContext.broadcast(marked[-1])
-    exact = docs.mapInArrow(_exact_counter(bitmaps, max_words), _PHRASES)
-    return saved(exact.groupBy("lang", "phrase", "length").agg(F.sum("times").alias("a")))
+    docs = _in_large_tasks(docs)
+    bitmap = spark.sparkContext.broadcast(_frequent(docs, spark.sparkContext.broadcast(marked[-1]), max_words, least))
+    exact = docs.mapInArrow(_exact_counter(bitmap, max_words), _PHRASES)
+    exact = exact.groupBy("lang", "phrase", "length").agg(F.sum("times").alias("a"))
+    return saved(exact.where(f"length = 0 OR a >= {least}"))
+
+
+def _in_large_tasks(docs: DataFrame) -> DataFrame:
+    """The stored texts in as few tasks as keep all cores busy, or more if they exceed :data:`TASK_BYTES`."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.coalesce(cores * (size // (cores * TASK_BYTES) + 1))
+
+
+def _frequent(docs: DataFrame, marked, max_words: int, least: int) -> np.ndarray:
+    """A bitmap of the long hashes that occur ``least`` times among the phrases in ``marked``."""
+    found = docs.mapInArrow(_hash_counter(marked, max_words), _COUNTED).repartition("part").sortWithinPartitions("part")
+    found = saved(found.mapInArrow(lambda batches: _frequent_hashes(batches, least), "hash bigint"))
+    bits = max(1 << 20, 1 << (BITS_A_PHRASE * found.count()).bit_length())
+    bitmap = np.zeros(bits // 8, np.uint8)
+    piece = F.expr(f"pmod(hash, {bits}) div {8 * PART}").cast("int")
+
+    def pieces(table: pa.Table) -> pa.Table:
+        places = table["hash"].to_numpy() % (8 * PART)
+        flags = np.zeros(8 * PART, bool)
+        flags[places] = True
+        return pa.table({"piece": table["piece"][:1], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
+
+    # Only the bitmap reaches the driver.
+    for number, part in found.withColumn("piece", piece).groupBy("piece").applyInArrow(pieces, "piece int, bits binary").collect():
+        bitmap[number * PART : (number + 1) * PART] = np.frombuffer(part, np.uint8)
+    return bitmap
+
+
+def _hash_counter(marked, max_words: int):
+    """Counts the marked phrases in batches of texts by long hashes."""
+
+    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+        return _part_rows(*np.unique(np.concatenate(found), return_counts=True), 1 << PLACE_BITS, np.uint32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in batches:
+            for block in text_blocks(batch["text"], COUNTED_BYTES):
+                _, hashes, joined = _hashed_words(block, batch["lang"][block.first : block.last])
+                at = np.arange(len(hashes))
+                for length in range(1, max_words + 1):
+                    good = _has(marked.value, _counter_places(hashes, length == max_words))
+                    found.append(_long_hashes(hashes[good]))
+                    at, hashes, _ = _longer(at, hashes, good, joined)
+                if sum(map(len, found)) > HELD_HASHES:
+                    yield rows(found)
+                    found = []
+        if found:
+            yield rows(found)
+
+    return run
+
+
+def _long_hashes(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - DEALT_BITS - PLACE_BITS)).astype(np.int64)
+
+
+def _frequent_hashes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The long hashes that were counted ``least`` times; rows come sorted by part."""
+
+    def added(held: list) -> tuple[np.ndarray, np.ndarray]:
+        places, times = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(places)
+        places, times = places[order], times[order]
+        first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        return places[first], np.minimum(np.add.reduceat(times, first, dtype=np.int64), _FULL).astype(np.uint8)
+
+    def frequent(part: int, held: list) -> pa.RecordBatch:
+        places, times = added(held)
+        places = places[times >= min(least, _FULL)].astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(places + (part << PLACE_BITS))], names=["hash"])
+
+    now, held, n, known = None, [], 0, 0
+    for batch in batches:
+        for part, places, times in zip(*batch.columns, strict=True):
+            if part.as_py() != now:
+                if held:
+                    yield frequent(now, held)
+                now, held, n, known = part.as_py(), [], 0, 0
+            held.append((np.frombuffer(places.as_buffer(), np.uint32), np.frombuffer(times.as_buffer(), np.uint8)))
+            n += len(held[-1][0])
+            if n > 2 * known + HELD_HASHES:
+                held = [added(held)]
+                n = known = len(held[0][0])
+    if held:
+        yield frequent(now, held)
 
 
 def _dealt(docs: DataFrame) -> DataFrame:
@@ -140,14 +239,14 @@ def _dealt(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.schema("text string, lang string, shard int").parquet(path)
 
 
-def _part_rows(places: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    """Counters, in ascending order of place, with one row for each part."""
-    first = np.flatnonzero(np.diff(places // PART, prepend=-1))
+def _part_rows(places: np.ndarray, times: np.ndarray, size: int = PART, kind: type = np.uint16) -> pa.RecordBatch:
+    """Counters, in ascending order of place, with one row for each part of ``size``."""
+    first = np.flatnonzero(np.diff(places // size, prepend=-1))
     edges = np.append(first, len(places)).tolist()
-    within, times = (places % PART).astype(np.uint16), np.minimum(times, _FULL).astype(np.uint8)
+    within, times = (places % size).astype(kind), np.minimum(times, _FULL).astype(np.uint8)
     columns = [[x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)] for x in (within, times)]
     return pa.RecordBatch.from_arrays(
-        [pa.array((places[first] // PART).astype(np.int32)), *(pa.array(x, pa.binary()) for x in columns)],
+        [pa.array((places[first] // size).astype(np.int32)), *(pa.array(x, pa.binary()) for x in columns)],
         names=["part", "places", "times"],
     )
 
@@ -227,7 +326,7 @@ def _due_counter(bitmaps, max_words: int):
 
 
 def _exact_counter(bitmap, max_words: int):
-    """Counts the marked phrases in batches of texts by their words, and all words of each language."""
+    """Counts the phrases in ``bitmap`` in batches of texts by their words, and all words of each language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +339,7 @@ def _exact_counter(bitmap, max_words: int):
 
 
 def _exact_counts(
-    block: TextBlock, langs: pa.DictionaryArray, words: Words, hashes: np.ndarray, joined: np.ndarray, marked: np.ndarray, max_words: int
+    block: TextBlock, langs: pa.DictionaryArray, words: Words, hashes: np.ndarray, joined: np.ndarray, frequent: np.ndarray, max_words: int
 ) -> Iterator[pa.RecordBatch]:
     lang_of = langs.indices.to_numpy()[words.owners].astype(np.int64)
 
@@ -258,7 +357,7 @@ def _exact_counts(
     word = spelled.indices.to_numpy().astype(np.int64)
     at, numbers = np.arange(len(hashes)), lang_of * len(spelled.dictionary) + word
     for length in range(1, max_words + 1):
-        good = _has(marked, _counter_places(hashes, length == max_words))
+        good = _has(frequent, _long_hashes(hashes) % (8 * len(frequent)))
         _, first, phrase, times = np.unique(numbers[good], return_index=True, return_inverse=True, return_counts=True)
         start = at[good][first]
         parts = [spelled.dictionary.take(pa.array(word[start + i])) for i in range(length)]

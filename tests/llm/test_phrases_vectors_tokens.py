@@ -80,6 +80,13 @@ def test_phrases_that_share_a_counter_are_counted_whole(spark):
     assert found == brute_phrases(rows, 3, 10, 50, 2000)
 
 
+def test_a_rare_phrase_with_a_full_counter_is_not_passed_on(spark):
+    # "addg full" and "white house" share a counter; "addg" is made up.
+    rows = [("white house, addg, full, " * 20 + "addg full, " * 3, "en")]
+    found = phrase_mining.phrase_counts(spark.createDataFrame(rows, "text string, lang string"), max_words=3).collect()
+    assert {x.phrase: x.a for x in found if x.length} == {"white": 20, "house": 20, "addg": 23, "full": 23, "white house": 20}
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrase_mining.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
