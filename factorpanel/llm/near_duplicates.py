@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -511,15 +512,16 @@ def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
     for batch in batches:
         if not batch.num_rows:
             continue
-        n = batch.num_rows
-        texts = pa.concat_arrays([batch["text_a"], batch["text_b"]]).cast(pa.large_string())
-        texts = texts.take(pa.array(np.arange(2 * n).reshape(2, n).T.ravel()))
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[2 : 2 * n + 1 : 2]
+        n, texts = batch.num_rows, (batch["text_a"], batch["text_b"])
+        ends = np.cumsum(sum(pc.fill_null(pc.binary_length(x), 0).to_numpy().astype(np.int64) for x in texts))
         first, fit = 0, []
         while first < n:
+            # Only the texts of one block are copied, each beside its partner.
             before = ends[first - 1] if first else 0
-            last = min(max(int(np.searchsorted(ends, before + 4 * BLOCK_BYTES)), first + 1), first + 2000, n)
-            (block,) = text_blocks(texts.slice(2 * first, 2 * (last - first)), max_bytes=1 << 62)
+            last = min(max(int(np.searchsorted(ends, before + BLOCK_BYTES)), first + 1), first + 2000, n)
+            both = pa.concat_arrays([x.slice(first, last - first) for x in texts])
+            both = both.take(pa.array(np.arange(len(both)).reshape(2, -1).T.ravel()))
+            (block,) = text_blocks(both, max_bytes=1 << 62)
             hashes, owners = _shingles(block, width)
             each = np.diff(distinct_sets(hashes, owners, block.n_texts)[1]).reshape(-1, 2).sum(axis=1)
             union = np.diff(distinct_sets(hashes, owners >> 1, last - first)[1])

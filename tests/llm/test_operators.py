@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -54,6 +55,20 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).cache()
 
 
+def test_pairs_are_compared_a_few_at_a_time():
+    # Made-up texts of 6 MB in all. Each is paired with itself, but every third one with another.
+    texts = [" ".join(f"w{i}x{j}" for j in range(900)) for i in range(1_000)]
+    others = [texts[i - 1] if i % 3 == 0 else x for i, x in enumerate(texts)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts), pa.array(others)], names=["a", "b", "text_a", "text_b"])
+    tracemalloc.start()
+    found = [x for part in near_duplicates._similar([batch], 2, 80) for x in part["a"].to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [i for i in range(len(texts)) if i % 3]
+    assert most < 60 << 20
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for key, text, *_ in rows:
