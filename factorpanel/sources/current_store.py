@@ -14,6 +14,8 @@ restarted stream) is harmless.  A store takes one merge at a time.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -24,6 +26,9 @@ from factorpanel.sources.schemas import OBSERVATIONS
 
 STATE_SCHEMA = StructType([OBSERVATIONS[c] for c in CURRENT_COLUMNS] + [StructField("ambiguous", BooleanType(), True)])
 
+#: Rows that one task resolves and sorts, on average.
+TASK_ROWS = 250_000
+
 
 def candidate_rows(batch: DataFrame) -> DataFrame:
     """A batch's rows as candidates for the state; rows with a NULL year or stamp are left out."""
@@ -35,9 +40,11 @@ def resolved_state(rows: DataFrame) -> DataFrame:
     """One row a key from stored states and candidate rows.
 
     Rows are dealt by key first: most keys have few versions, and combining them in each input split would
-    sort the whole split.  The number of partitions is left to Spark, so a small batch is written as few files.
+    sort the whole split.  The rows are counted for that, so a task needs no more memory when there are more
+    of them, and a small batch is written as few files.
     """
-    return resolve_versions(rows.repartition(*KEY)).select(*STATE_SCHEMA.fieldNames())
+    tasks = max(1, math.ceil(rows.count() / TASK_ROWS))
+    return resolve_versions(rows.repartition(tasks, *KEY)).select(*STATE_SCHEMA.fieldNames())
 
 
 def _read_runs(spark: SparkSession, runs: list[run_log.Run], codes: list[str] | None = None) -> DataFrame:

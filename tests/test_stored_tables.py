@@ -41,6 +41,22 @@ def test_small_batches_cost_small_writes_and_storage_stays_level(spark, tmp_path
     assert current_store.read_current(spark, store).count() == 60_000
 
 
+def test_tasks_of_the_store_stay_small_as_batches_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current_store, "TASK_ROWS", 1_000)
+    store = str(tmp_path / "store")
+    columns = ["IF(id % 2 = 0, 'A', 'B') AS series_code", "'hist' AS source", "id AS entity_id"]
+    columns += ["CAST(1900 + id % 50 AS int) AS year", "1.0D AS value"]
+    for rows in (500, 20_000):
+        batch = spark.range(rows).selectExpr(*columns, "timestamp_ntz'2000-01-01' AS revised_at")
+        written = spark.read.parquet(current_store.merge_observations(batch, store))
+        files = [x["count"] for x in written.groupBy(F.input_file_name()).count().collect()]
+        assert sum(files) == rows
+        assert max(files) < 1_500
+    current = current_store.read_current(spark, store)
+    assert current.count() == 20_000
+    assert current.rdd.glom().map(len).max() < 1_500
+
+
 def test_only_runs_written_by_this_process_are_deleted(spark, tmp_path, monkeypatch):
     store = str(tmp_path / "store")
     batches = [spark.createDataFrame([("A", "hist", i, 1900, 1.0, dt.datetime(2000, 1, 1))], FEED) for i in range(12)]
