@@ -2,9 +2,9 @@
 
 Every component has a list of the rows, sorted by value.  For a query, each list is read from the
 end that adds most to the score.  What has been read of a row is known; what hasn't can add no more
-than the place where its list stands, and no less than the list's far end.  So each row has an upper
-and a lower bound.  Reading stops once all but a few rows can't be among the best any more, and only
-for those few the scores are worked out in full.
+than the place where its list stands, which bounds the row's score.  The leading rows are scored in
+full, and reading stops once all but a few others can't reach the best of them any more.  Then only
+those few are scored.
 
 Rows and queries are cut into blocks of limited size, and each pair of blocks is one group of work:
 memory stays the same whatever the number of vectors, and both tables are sent as seldom as the
@@ -14,6 +14,7 @@ block size allows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ BLOCK_QUERIES = 8_192
 STOPS = (0.5, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 1)
 #: Reading stops when no more rows than this can still be among the best.
 SETTLED = 512
+#: Queries for which the lists are read together.
+READ_TOGETHER = 512
 
 _BLOCKS = ["width", "row_block", "query_block"]
 _FOUND = "query_id bigint, id bigint, score bigint"
@@ -65,14 +68,12 @@ def best_matches(
     right = dealt(queries, "query_block", query_blocks, "row_block", row_blocks)
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        found: list[tuple] = []
+        found = [np.zeros((3, 0), np.int64)]
         if block.num_rows and asked.num_rows:
             lists = SortedLists(*_matrix(block))
-            for query_id, query in zip(*_matrix(asked), strict=True):
-                ids, scores = lists.best(query, int(query_id), k)
-                found += [(int(query_id), i, s) for i, s in zip(ids.tolist(), scores.tolist(), strict=True)]
-        columns = zip(*found, strict=True) if found else ([], [], [])
-        return pa.table([pa.array(x, pa.int64()) for x in columns], names=["query_id", "id", "score"])
+            for query_id, ids, scores in lists.best(*_matrix(asked), k):
+                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
+        return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "id", "score"])
 
     found = left.groupBy(*_BLOCKS).cogroup(right.groupBy(*_BLOCKS)).applyInArrow(search, _FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -101,51 +102,65 @@ def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SortedLists:
-    """A block's rows, and for each component the rows in the order of its value, from either end."""
+    """A block's rows, and for each component its values in rising order."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
-        rising = np.argsort(vectors, axis=0, kind="stable").T
-        values = np.take_along_axis(vectors.T, rising, axis=1).astype(np.float64)
-        self.order = np.stack([rising, rising[:, ::-1]]).astype(np.int32)
-        self.sorted = np.stack([values, values[:, ::-1]])
-        self.largest = np.abs(values).max(initial=0)
-
-    def best(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best rows, ties to smaller ids; rows with the query's own id don't count."""
-        possible = self.ids != own_id
-        if self.largest * np.abs(query.astype(np.float64)).sum() < _EXACT:
-            possible = np.flatnonzero(self._read(query.astype(np.float64), possible, k))
-            scores = self.vectors[possible] @ query
-        else:  # scores may exceed machine integers
-            possible = np.flatnonzero(possible)
-            scores = np.clip(self.vectors[possible].astype(object) @ query.astype(object), _LONG.min + 1, _LONG.max)
-            scores = scores.astype(np.int64)
-        best = possible[np.lexsort((self.ids[possible], -scores))[:k]]
-        return self.ids[best], scores[np.searchsorted(possible, best)]
-
-    def _read(self, query: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
-        """Read the lists until few rows can be among the best ``k``; marks those that still can."""
-        _, width, n = self.order.shape
+        self.values = vectors.astype(np.float64)
+        self.sorted = np.sort(self.values, axis=0)
+        self.largest = np.abs(self.values).max(initial=0)
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its id, and ids and scores of the ``k`` best rows, ties to smaller ids.
+
+        Rows with the query's own id don't count.
+        """
+        exact = self.largest * np.abs(queries.astype(np.float64)).sum(axis=1) < _EXACT
+        for place in np.flatnonzero(~exact):  # scores may exceed machine integers
+            possible = np.flatnonzero(self.ids != query_ids[place])
+            scores = self.vectors[possible].astype(object) @ queries[place].astype(object)
+            scores = np.clip(scores, _LONG.min + 1, _LONG.max).astype(np.int64)
+            yield self._ranked(query_ids[place], possible, scores, k)
+        exact = np.flatnonzero(exact)
+        for start in range(0, len(exact), READ_TOGETHER):
+            places = exact[start : start + READ_TOGETHER]
+            for i, possible in self._read(queries[places].astype(np.float64), query_ids[places], k):
+                scores = self.vectors[possible] @ queries[places[i]]
+                yield self._ranked(query_ids[places[i]], possible, scores, k)
+
+    def _ranked(self, query_id: int, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[int, np.ndarray, np.ndarray]:
+        order = np.lexsort((self.ids[rows], -scores))[:k]
+        return query_id, self.ids[rows[order]], scores[order]
+
+    def _read(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Read the lists until few rows can be among the best ``k``; gives each query's place and those rows.
+
+        All lists are read to the same depth, so what is known of a row depends only on the end they are
+        read from.  One product of matrices then gives the bounds of all rows for many queries.
+        """
+        n, width = self.values.shape
         few = max(k, SETTLED)
+        waiting = np.arange(len(queries))
         if n <= few or not width:
-            return others
-        components, end = np.arange(width), (query > 0).astype(int)
-        least = self.sorted[end, components, -1] * query
-        known, lower = np.zeros(n), np.full(n, least.sum())
-        seen = np.zeros(width * n)
-        start = 0
+            yield from ((i, np.flatnonzero(self.ids != query_ids[i])) for i in waiting)
+            return
+        ends = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1)
         for stop in STOPS:
-            part = slice(start, int(n * stop))
-            rows, added = self.order[end, components, part], self.sorted[end, components, part] * query[:, None]
-            known += np.bincount(rows.ravel(), added.ravel(), n)
-            lower += np.bincount(rows.ravel(), (added - least[:, None]).ravel(), n)
-            seen[(rows + n * components[:, None]).ravel()] = 1
-            most = added[:, -1]
-            upper = known + most.sum() - most @ seen.reshape(width, n)
-            enough = np.partition(np.where(others, lower, -np.inf), n - k)[n - k]
-            possible = others & (upper >= enough)
-            if np.count_nonzero(possible) <= few:
-                break
-            start = part.stop
-        return possible
+            depth = int(n * stop)
+            high, low = self.sorted[n - depth], self.sorted[depth - 1]
+            most = np.concatenate([np.maximum(self.values, high), np.minimum(self.values, low)], axis=1)
+            left = []
+            for i, bounds in zip(waiting, ends[waiting] @ most.T, strict=True):
+                bounds[self.ids == query_ids[i]] = -np.inf
+                leading = np.argpartition(bounds, n - few)[n - few :]
+                leading = leading[bounds[leading] > -np.inf]
+                scores = self.values[leading] @ queries[i]
+                enough = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) >= k else -_EXACT
+                possible = np.flatnonzero(bounds >= enough)
+                if len(possible) <= few or stop == STOPS[-1]:
+                    yield i, possible
+                else:
+                    left.append(i)
+            waiting = np.array(left, dtype=np.int64)
+            if not len(waiting):
+                return

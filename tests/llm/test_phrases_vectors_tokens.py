@@ -91,6 +91,24 @@ def test_phrases_of_an_empty_table(spark):
     assert phrase_mining.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
 
+def test_lists_are_read_for_many_queries_at_once_and_seldom_to_the_end(monkeypatch):
+    monkeypatch.setattr(vector_search, "STOPS", (0.75,))
+    draws = np.random.default_rng(4)
+    centers = draws.normal(0, 60, (40, 32))
+    vectors = np.floor(centers[draws.integers(0, 40, 4_000)] + draws.normal(0, 20, (4_000, 32))).astype(np.int64)
+    ids = np.arange(4_000)
+    found = list(vector_search.SortedLists(ids, vectors).best(ids[::20], vectors[::20], 5))
+    assert len(found) == 200
+    for query_id, best, scores in found:
+        products = vectors @ vectors[query_id]
+        others = np.delete(ids, query_id)
+        expected = others[np.lexsort((others, -products[others]))[:5]]
+        assert best.tolist() == expected.tolist()
+        assert scores.tolist() == products[expected].tolist()
+    left = vector_search.SortedLists(ids, vectors)._read(vectors[::20].astype(float), ids[::20], 5)
+    assert max(len(rows) for _, rows in left) <= vector_search.SETTLED
+
+
 def test_best_matches_equal_all_scores(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 900)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 30)
