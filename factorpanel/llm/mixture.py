@@ -17,7 +17,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.llm.spark_tools import broadcast_if_small, fresh_name, saved
@@ -52,13 +52,28 @@ def mix_sources(
     units = docs.groupBy(F.col(row).alias("row"), F.col(source).alias("source"), "size").agg(F.count("*").alias("rows"))
     units = saved(units)
     targets = saved(source_targets(units, weights, most))
-    decided = _settle(units, targets, seed).groupBy("row").agg(F.max("copies").alias("copies"))
+    # Only documents taken more or less often than most of their source are sent to the texts.
+    usual = targets.select(_group().alias("group"), F.round(_rate()).cast("bigint").alias("usual"))
+    settled = _settle(units, targets, seed).join(broadcast_if_small(usual), "group").where("copies != usual")
+    others = saved(settled.groupBy("row").agg(F.max("copies").alias("copies")))
     if row != "row":
-        decided = decided.withColumnRenamed("row", row)
-    own = fresh_name(docs, "name")
-    targets = targets.select(F.col("source").alias(own), "source_size", "target")
-    docs = docs.join(decided, row).drop(row)
-    return docs.join(broadcast_if_small(targets), F.col(source).eqNullSafe(F.col(own)), "left").drop(own)
+        others = others.withColumnRenamed("row", row)
+    own, most_take = fresh_name(docs, "name"), fresh_name(docs, "usual")
+    targets = targets.select(
+        F.col("source").alias(own), "source_size", "target", F.round(_rate()).cast("bigint").alias(most_take)
+    )
+    docs = docs.join(broadcast_if_small(others), row, "left").drop(row)
+    docs = docs.join(broadcast_if_small(targets), F.col(source).eqNullSafe(F.col(own)), "left").drop(own)
+    return docs.withColumn("copies", F.coalesce("copies", most_take)).drop(most_take)
+
+
+def _group() -> Column:
+    return F.xxhash64("source", F.col("source").isNull())
+
+
+def _rate() -> Column:
+    """How often a source's documents are taken on average."""
+    return F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
 
 
 def source_targets(units: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
@@ -91,11 +106,11 @@ def source_targets(units: DataFrame, weights: Sequence[float], most: float) -> D
 
 def _settle(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     rates = targets.select(
-        F.xxhash64("source", F.col("source").isNull()).alias("group"),
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0).alias("rate"),
+        _group().alias("group"),
+        _rate().alias("rate"),
     )
     open_rows = (
-        units.withColumn("group", F.xxhash64("source", F.col("source").isNull()))
+        units.withColumn("group", _group())
         .join(broadcast_if_small(rates), "group")
         .withColumn("copies", F.floor("rate"))
         .select("row", "group", "size", "rows", "copies", (F.col("rate") - F.col("copies")).alias("chance"))
@@ -111,7 +126,8 @@ def _settle(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
                 "row bigint, group bigint, size bigint, rows bigint, copies bigint, chance double",
             )
         )
-        done = moved.where("chance IN (0, 1)").select("row", (F.col("copies") + F.col("chance").cast("int")).alias("copies"))
+        copies = (F.col("copies") + F.col("chance").cast("int")).alias("copies")
+        done = moved.where("chance IN (0, 1)").select("row", "group", copies)
         settled = done if settled is None else settled.unionByName(done)
         if (counts.agg(F.max("blocks")).first()[0] or 0) <= 1:
             return settled

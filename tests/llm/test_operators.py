@@ -249,6 +249,19 @@ def test_mix_meets_targets_and_limits(spark):
         assert max(r.copies for r in own) <= 3
 
 
+def test_mix_sends_decisions_to_the_texts(spark):
+    rows = [(i, "w " * (i % 9), f"s{i % 3}", None) for i in range(300)]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = mixture.mix_sources(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
 def shared_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
     """Words for each source by weight; what a source can't take goes to those that can, again and again."""
     weight = {name: weights[i % len(weights)] for i, name in enumerate(sorted(sizes, key=lambda x: (x is None, x)))}
